@@ -47,11 +47,12 @@ def _order_cols(spec: FeatureSpec, desc: bool = False) -> list[Column]:
 # ---------------------------------------------------------------------------
 # chunking
 # ---------------------------------------------------------------------------
-def assign_chunks(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+def assign_chunks(df: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, int]:
     """Add ``_chunk``: 0 for ordinary machines, a time-slice number for hot ones.
 
     Chunk numbers grow with the timestamp, so chunk order agrees with row
-    order. Rows that tie on the timestamp always share a chunk.
+    order. Rows that tie on the timestamp always share a chunk. Also returns
+    the number of hot machines (0 means every machine is a single chunk).
     """
     key, ts = spec.key, spec.ts
     stats = df.groupBy(key).agg(
@@ -65,12 +66,12 @@ def assign_chunks(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
     n_hot = hot.count()
     if n_hot == 0:
-        return df.withColumn(CHUNK, F.lit(0).cast("long"))
+        return df.withColumn(CHUNK, F.lit(0).cast("long")), 0
     side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_ROWS else hot
     out = df.join(side, key, "left")
     slice_no = F.floor(F.timestamp_diff("SECOND", F.col("_origin"), F.col(ts)) / F.col("_width"))
     chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(slice_no).cast("long")
-    return out.withColumn(CHUNK, chunk).drop("_origin", "_width")
+    return out.withColumn(CHUNK, chunk).drop("_origin", "_width"), n_hot
 
 
 def chunk_table(chunked: DataFrame, spec: FeatureSpec, history: int = 0) -> DataFrame:
@@ -114,16 +115,16 @@ def chunk_table(chunked: DataFrame, spec: FeatureSpec, history: int = 0) -> Data
 # fills
 # ---------------------------------------------------------------------------
 def _with_chunks(valid: DataFrame, spec: FeatureSpec, history: int = 0):
-    chunked = assign_chunks(valid, spec)
-    table = chunk_table(chunked, spec, history)
+    chunked, n_hot = assign_chunks(valid, spec)
+    table = chunk_table(chunked, spec, history if n_hot else 0)
     keep = [c for c in table.columns if c != "_targets"]
     joined = chunked.join(table.select(*keep), [spec.key, CHUNK])
-    return joined, table
+    return joined, table, n_hot
 
 
 def forward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Each measure: own value, else the machine's last earlier known value."""
-    joined, _ = _with_chunks(valid, spec)
+    joined, _, _ = _with_chunks(valid, spec)
     run = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec)).rowsBetween(
         Window.unboundedPreceding, 0
     )
@@ -140,7 +141,7 @@ def backward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
     A running frame over descending order; a frame reaching to the end of
     the partition would be recomputed for every row.
     """
-    joined, _ = _with_chunks(valid, spec)
+    joined, _, _ = _with_chunks(valid, spec)
     run = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec, desc=True)).rowsBetween(
         Window.unboundedPreceding, 0
     )
@@ -187,7 +188,7 @@ def series_features(valid: DataFrame, spec: FeatureSpec, with_derived: bool = Tr
     """
     key = spec.key
     hist = spec.history if with_derived else 0
-    joined, table = _with_chunks(valid, spec, hist)
+    joined, table, n_hot = _with_chunks(valid, spec, hist)
     w = Window.partitionBy(key, CHUNK).orderBy(*_order_cols(spec))
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     fills = {
@@ -202,7 +203,7 @@ def series_features(valid: DataFrame, spec: FeatureSpec, with_derived: bool = Tr
     if materialize_fn is not None:
         base = materialize_fn(base, "series")
 
-    if with_derived:
+    if with_derived and n_hot:
         base = _patch_chunk_heads(base, table, spec)
 
     means = base.agg(*[F.avg(_pre(m)).alias(f"_mean__{m}") for m in spec.measures])
@@ -262,7 +263,7 @@ def _patch_chunk_heads(base: DataFrame, table: DataFrame, spec: FeatureSpec) ->
 
 def machine_positions(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
     """``machine_row``: 1-based rank of each row in its machine's order."""
-    joined, _ = _with_chunks(valid, spec)
+    joined, _, _ = _with_chunks(valid, spec)
     w = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec))
     pos = (F.col(START) + F.row_number().over(w)).cast("long")
     return joined.withColumn(POS, pos).select(*valid.columns, POS)

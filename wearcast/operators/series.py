@@ -74,23 +74,46 @@ def assign_chunks(df: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, int]:
     return out.withColumn(CHUNK, chunk).drop("_origin", "_width"), n_hot
 
 
-def chunk_table(chunked: DataFrame, spec: FeatureSpec, history: int = 0) -> DataFrame:
+def _local_pass(chunked: DataFrame, spec: FeatureSpec, backward: bool = False) -> DataFrame:
+    """One window pass per (machine, chunk): positions and fills inside the chunk.
+
+    Adds ``_rn`` (position in chunk), ``_n`` (chunk rows) and per measure the
+    running last known value ``_ff__m``, the chunk's first and last known
+    values ``_cf__m`` / ``_cl__m`` and, with ``backward``, the next known value
+    ``_bf__m`` (a running frame in descending order; a frame reaching the end
+    of the partition would be recomputed for every row).
+    """
+    w = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec))
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = {RN: F.row_number().over(w), NROWS: F.count(F.lit(1)).over(whole)}
+    for m in spec.measures:
+        cols[f"_ff__{m}"] = F.last(m, ignorenulls=True).over(run)
+        cols[f"_cf__{m}"] = F.first(m, ignorenulls=True).over(whole)
+        cols[f"_cl__{m}"] = F.last(m, ignorenulls=True).over(whole)
+    out = chunked.withColumns(cols)
+    if backward:
+        desc = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec, desc=True)).rowsBetween(
+            Window.unboundedPreceding, 0)
+        out = out.withColumns({f"_bf__{m}": F.last(m, ignorenulls=True).over(desc) for m in spec.measures})
+    return out
+
+
+def chunk_table(local: DataFrame, spec: FeatureSpec, history: int = 0) -> DataFrame:
     """One row per (machine, chunk) with everything that crosses chunk borders.
 
-    Columns: key, _chunk, _n, _start, and per measure ``_carry__m`` (last
-    known value before the chunk), ``_next__m`` (first known value after it),
-    ``_head__m`` (the machine's first known value). With ``history`` > 0 also
-    ``_targets``: the later chunks that begin within ``history`` rows of this
-    chunk's end, with the number of rows before each.
+    Built from the local pass with a hash aggregate (every row of a chunk
+    carries the chunk's values). Columns: key, _chunk, _n, _start, and per
+    measure ``_carry__m`` (last known value before the chunk), ``_next__m``
+    (first known value after it), ``_head__m`` (the machine's first known
+    value). With ``history`` > 0 also ``_targets``: the later chunks that
+    begin within ``history`` rows of this chunk's end, with the rows before each.
     """
     key = spec.key
-    ordk = F.struct(*_order_cols(spec))
-    aggs = [F.count(F.lit(1)).alias(NROWS)]
+    aggs = [F.max(NROWS).alias(NROWS)]
     for m in spec.measures:
-        known = F.when(F.col(m).isNotNull(), ordk)
-        aggs.append(F.max_by(m, known).alias(f"_last__{m}"))
-        aggs.append(F.min_by(m, known).alias(f"_first__{m}"))
-    t = chunked.groupBy(key, CHUNK).agg(*aggs)
+        aggs += [F.max(f"_cl__{m}").alias(f"_last__{m}"), F.max(f"_cf__{m}").alias(f"_first__{m}")]
+    t = local.groupBy(key, CHUNK).agg(*aggs)
 
     w = Window.partitionBy(key).orderBy(CHUNK)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -107,48 +130,60 @@ def chunk_table(chunked: DataFrame, spec: FeatureSpec, history: int = 0) -> Data
         t = t.withColumn("_targets", nxt.over(w.rowsBetween(1, history)))
         end = F.col(START) + F.col(NROWS)
         t = t.withColumn("_targets", F.filter("_targets", lambda x: x["s"] - end < F.lit(history)))
-    drop = [f"_{p}__{m}" for p in ("last", "first") for m in spec.measures]
+    drop = [f"_{p}__{m}" for p in ("last", "first") for m in spec.measures] + [NROWS]
     return t.drop(*drop)
 
 
-# ---------------------------------------------------------------------------
-# fills
-# ---------------------------------------------------------------------------
-def _with_chunks(valid: DataFrame, spec: FeatureSpec, history: int = 0):
+def _attach_carries(local: DataFrame, table: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Join the per-chunk carries onto the rows of the local pass.
+
+    The chunk table is broadcast when its row count allows; otherwise both
+    sides meet on (machine, chunk), the partitioning the rows already have.
+    """
+    side = table.select(*[c for c in table.columns if c != "_targets"])
+    n_chunks = side.count()
+    if n_chunks <= MAX_BROADCAST_ROWS:
+        return local.join(F.broadcast(side), [spec.key, CHUNK])
+    return local.join(side, [spec.key, CHUNK])
+
+
+def _no_carries(local: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Every machine is one chunk: nothing crosses a border."""
+    cols = {START: F.lit(0).cast("long")}
+    for m in spec.measures:
+        cols[f"_carry__{m}"] = F.lit(None).cast("double")
+        cols[f"_next__{m}"] = F.lit(None).cast("double")
+        cols[f"_head__{m}"] = F.col(f"_cf__{m}")
+    return local.withColumns(cols)
+
+
+def _prepared(valid: DataFrame, spec: FeatureSpec, history: int = 0, backward: bool = False,
+              materialize_fn=None):
+    """Chunked rows after the local pass, with carries attached; also the chunk table."""
     chunked, n_hot = assign_chunks(valid, spec)
-    table = chunk_table(chunked, spec, history if n_hot else 0)
-    keep = [c for c in table.columns if c != "_targets"]
-    joined = chunked.join(table.select(*keep), [spec.key, CHUNK])
-    return joined, table, n_hot
+    local = _local_pass(chunked, spec, backward)
+    if not n_hot:
+        return _no_carries(local, spec), None
+    if materialize_fn is not None:
+        local = materialize_fn(local, "local")
+    table = chunk_table(local, spec, history)
+    return _attach_carries(local, table, spec), table
 
 
+# ---------------------------------------------------------------------------
+# fills
+# ---------------------------------------------------------------------------
 def forward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Each measure: own value, else the machine's last earlier known value."""
-    joined, _, _ = _with_chunks(valid, spec)
-    run = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec)).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    filled = {
-        m: F.coalesce(F.col(m), F.last(m, ignorenulls=True).over(run), F.col(f"_carry__{m}"))
-        for m in spec.measures
-    }
+    joined, _ = _prepared(valid, spec)
+    filled = {m: F.coalesce(F.col(m), F.col(f"_ff__{m}"), F.col(f"_carry__{m}")) for m in spec.measures}
     return joined.withColumns(filled).select(*valid.columns)
 
 
 def backward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Each measure: own value, else the machine's next later known value.
-
-    A running frame over descending order; a frame reaching to the end of
-    the partition would be recomputed for every row.
-    """
-    joined, _, _ = _with_chunks(valid, spec)
-    run = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec, desc=True)).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    filled = {
-        m: F.coalesce(F.col(m), F.last(m, ignorenulls=True).over(run), F.col(f"_next__{m}"))
-        for m in spec.measures
-    }
+    """Each measure: own value, else the machine's next later known value."""
+    joined, _ = _prepared(valid, spec, backward=True)
+    filled = {m: F.coalesce(F.col(m), F.col(f"_bf__{m}"), F.col(f"_next__{m}")) for m in spec.measures}
     return joined.withColumns(filled).select(*valid.columns)
 
 
@@ -183,31 +218,29 @@ def series_features(valid: DataFrame, spec: FeatureSpec, with_derived: bool = Tr
     Returns the input columns with filled measures, ``machine_row``, and with
     ``with_derived`` the columns ``{m}_roll_{mean,std,min,max}`` and
     ``{m}_lag_{k}``. ``materialize_fn`` (for example
-    :func:`wearcast.session.materialize`) stores the window pass once when it
-    feeds several consumers.
+    :func:`wearcast.session.materialize`) stores intermediates that feed
+    several consumers once.
     """
     key = spec.key
     hist = spec.history if with_derived else 0
-    joined, table, n_hot = _with_chunks(valid, spec, hist)
-    w = Window.partitionBy(key, CHUNK).orderBy(*_order_cols(spec))
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    joined, table = _prepared(valid, spec, hist, materialize_fn=materialize_fn)
     fills = {
-        _pre(m): F.coalesce(F.col(m), F.last(m, ignorenulls=True).over(run),
-                            F.col(f"_carry__{m}"), F.col(f"_head__{m}"))
+        _pre(m): F.coalesce(F.col(m), F.col(f"_ff__{m}"), F.col(f"_carry__{m}"), F.col(f"_head__{m}"))
         for m in spec.measures
     }
-    base = joined.withColumns({**fills, RN: F.row_number().over(w)})
-    base = base.withColumn(POS, (F.col(START) + F.col(RN)).cast("long"))
+    base = joined.withColumns(fills).withColumn(POS, (F.col(START) + F.col(RN)).cast("long"))
     if with_derived:
         base = base.withColumns(_derived(spec, _order_cols(spec), [key, CHUNK]))
+    helper = [c for c in base.columns if c.startswith(("_ff__", "_cf__", "_cl__", "_carry__", "_next__", "_head__"))]
+    base = base.drop(*helper)
     if materialize_fn is not None:
         base = materialize_fn(base, "series")
 
-    if with_derived and n_hot:
+    if with_derived and table is not None:
         base = _patch_chunk_heads(base, table, spec)
 
     means = base.agg(*[F.avg(_pre(m)).alias(f"_mean__{m}") for m in spec.measures])
-    # a global aggregate without grouping has exactly one row
+    # a global aggregate has exactly one row
     out = base.crossJoin(F.broadcast(means))
     cols: dict[str, Column] = {}
     for m in spec.measures:
@@ -216,6 +249,7 @@ def series_features(valid: DataFrame, spec: FeatureSpec, with_derived: bool = Tr
         cols[m] = F.coalesce(pre, mean)
         if not with_derived:
             continue
+
         def r(stat: str, m: str = m) -> Column:
             return F.col(f"_r__{m}_{stat}")
 
@@ -263,7 +297,6 @@ def _patch_chunk_heads(base: DataFrame, table: DataFrame, spec: FeatureSpec) ->
 
 def machine_positions(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
     """``machine_row``: 1-based rank of each row in its machine's order."""
-    joined, _, _ = _with_chunks(valid, spec)
-    w = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec))
-    pos = (F.col(START) + F.row_number().over(w)).cast("long")
+    joined, _ = _prepared(valid, spec)
+    pos = (F.col(START) + F.col(RN)).cast("long")
     return joined.withColumn(POS, pos).select(*valid.columns, POS)

@@ -7,7 +7,7 @@ also write their model or results under the session's shared work folder.
 
 Shared intermediates (the feature table, trained models) are written once
 per input table and spec under the work folder and reused by later jobs of
-the same session; set ``wearcast.reuseTables`` to ``false`` to rebuild them
+the same session; set ``spark.wearcast.reuseTables`` to ``false`` to rebuild them
 every time.
 """
 
@@ -27,7 +27,7 @@ from wearcast.sources.csv_exports import parse_exports
 from wearcast.sources.readings import read_table, valid_readings
 from wearcast.spec import CSV_SPEC, READINGS_SPEC, FeatureSpec
 
-REUSE_CONF = "wearcast.reuseTables"
+REUSE_CONF = "spark.wearcast.reuseTables"
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wearcast.functions.calendar import calendar_columns
 from wearcast.plans import training
 from wearcast.sources.readings import nan_to_null
-from wearcast.sources.requests import FIELDS, decode_requests
+from wearcast.sources.requests import FIELDS, decode_distinct, decode_requests
 from wearcast.spec import FeatureSpec
 
 RESULT_COLUMNS = ("status", "errors", "prediction", "probability_failure")
@@ -40,8 +40,7 @@ def point_features(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def request_feature_rows(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The 44 model inputs of every accepted request, in training order."""
-    decoded = decode_requests(requests.dropDuplicates(["request_id"]))
-    accepted = decoded.filter("accepted").select("request_id", *FIELDS)
+    accepted = decode_distinct(requests).filter("accepted").select("request_id", *FIELDS)
     feats = point_features(accepted, spec)
     return training.align_features(feats, spec, ["request_id"])
 
@@ -66,7 +65,7 @@ def score_request_rows(requests: DataFrame, model: PipelineModel, spec: FeatureS
 
 def score_requests(requests: DataFrame, model: PipelineModel, spec: FeatureSpec) -> DataFrame:
     """One result row per distinct request id: status, errors, prediction, probability."""
-    return score_request_rows(requests.dropDuplicates(["request_id"]), model, spec)
+    return _scored_or_rejected(decode_distinct(requests), model, spec, "request_id")
 
 
 def validate_readings(readings: DataFrame, spec: FeatureSpec) -> DataFrame:

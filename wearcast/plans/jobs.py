@@ -193,7 +193,8 @@ def machine_time_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
-    return features.column_roles(build_feature_table(spark, folder), READINGS_SPEC)
+    # only the schema of the lazily planned feature table is needed
+    return features.column_roles(features.build_feature_table(readings(spark, folder), READINGS_SPEC), READINGS_SPEC)
 
 
 # ---------------------------------------------------------------------------

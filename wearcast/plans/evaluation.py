@@ -47,7 +47,7 @@ def classification_report(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     return metrics.classification_report(stand_in_scores(readings, spec), spec.label)
 
 
-# Reference SQL (DuckDB): the stand-in scored table as a view named ``scored``.
+# Plain SQL (DuckDB): the stand-in scored table as a view named ``scored``.
 STAND_IN_SCORED_SQL = (
     "SELECT failure_event_occurred AS label, "
     "least(coalesce(CASE WHEN isnan(sensor_1) THEN NULL ELSE sensor_1 END, 0) / 200.0, 1.0) AS score, "

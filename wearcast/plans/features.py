@@ -172,7 +172,7 @@ def column_roles(features: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the queries above return, with
+# Plain SQL (DuckDB dialect) stating what the queries above return, with
 # one plain window per machine. Tests compare the Spark results with it.
 # ---------------------------------------------------------------------------
 _M = ("sensor_1", "sensor_2", "sensor_3", "pressure_setting", "temperature_setting")

@@ -91,7 +91,7 @@ def label_prevalence(test: DataFrame, label: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the feature table, registered as ``features``.
+# Plain SQL (DuckDB) stating the result, over the feature table, registered as ``features``.
 # ---------------------------------------------------------------------------
 _CHRONO_RANK = "row_number() OVER (ORDER BY timestamp, reading_id)"
 _POS_RANK = "row_number() OVER (ORDER BY machine_id, timestamp, reading_id)"

@@ -21,9 +21,6 @@ from wearcast.sources.readings import nan_to_null
 from wearcast.sources.requests import FIELDS, decode_distinct, decode_requests
 from wearcast.spec import FeatureSpec
 
-RESULT_COLUMNS = ("status", "errors", "prediction", "probability_failure")
-
-
 def point_features(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add the 38 derived features computed from the row's own reading alone."""
     cols: dict[str, Column] = dict(calendar_columns(F.col(spec.ts)))

@@ -18,23 +18,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The shared checkpoint folder of this session, the same at every call.
 
     On a cluster the setting must be present; a local-mode session without it
-    gets a fresh private folder, which is then registered on the session.
+    gets a fresh private folder, which Spark then keeps for the session.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="wearcast-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="wearcast-ckpt-"))
+    return root or context.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearcast.llm import byte_bpe, html_text, quality
+from wearcast.llm import byte_bpe, html_text, mixing, multi_index, near_dups, quality, voronoi_join
 from wearcast.sources.readings import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,3 +31,27 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Learn good from bad writing on the labelled documents and score all documents."""
     return quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return voronoi_join.exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty best matches of every twentieth vector among all others."""
+    return multi_index.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+#: The corpus mix: sources weigh 5, 2 and 1 in turn and give one and a half times all words.
+CORPUS_MIX = mixing.MixPlan(mixing.cycle_weights(5, 2, 1), share=1.5, repeats=2.0)
+
+
+def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the corpus mix takes from each document."""
+    return mixing.word_totals(mixing.mix_documents(read_table(spark, folder, "documents"), CORPUS_MIX))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share four fifths of their word pairs."""
+    return near_dups.find_near_duplicates(read_table(spark, folder, "documents"), near_dups.Similarity(words=2, percent=80))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import byte_bpe, html_text, mixing, multi_index, near_dups, quality, voronoi_join
+from wearcast.llm import byte_bpe, html_text, line_dedup, masked_lm, mixing, multi_index, near_dups, quality, voronoi_join
 from wearcast.sources.readings import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -55,3 +55,14 @@ def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share four fifths of their word pairs."""
     return near_dups.find_near_duplicates(read_table(spark, folder, "documents"), near_dups.Similarity(words=2, percent=80))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, each without the passages that an earlier one has."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn how the documents read and score each of them."""
+    docs = read_table(spark, folder, "documents")
+    return masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs))

@@ -44,11 +44,17 @@ class Codebooks:
     first: np.ndarray
     second: np.ndarray
 
-    def distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances of each vector's halves to the codewords."""
+    def _halves(self, vectors: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         cut = self.first.shape[1]
-        halves = (vectors[:, :cut], self.first), (vectors[:, cut:], self.second)
-        return tuple((half ** 2).sum(1)[:, None] - 2 * half @ words.T + (words ** 2).sum(1) for half, words in halves)
+        return (vectors[:, :cut], self.first), (vectors[:, cut:], self.second)
+
+    def cells(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The nearest codeword of each vector's first and second half."""
+        return [((words ** 2).sum(1) - 2 * half @ words.T).argmin(1) for half, words in self._halves(vectors)]
+
+    def distances(self, queries: np.ndarray) -> list[np.ndarray]:
+        """How far each codeword is from each query's halves; by inner product, so larger products are nearer."""
+        return [-half @ words.T for half, words in self._halves(queries)]
 
 
 def visit_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough: int) -> list[tuple[int, int]]:
@@ -89,7 +95,7 @@ def search(vectors: DataFrame, is_query, k: int = 20, codewords: int = 32, share
 
     def place(batches):
         for batch in batches:
-            i, j = (d.argmin(1) for d in books.distances(matrix(batch["embedding"], width)))
+            i, j = books.cells(matrix(batch["embedding"], width))
             yield batch.assign(i=i, j=j)
 
     index = data.mapInPandas(place, "vec_id bigint, embedding array<double>, i int, j int")

@@ -11,10 +11,13 @@ Texts are cut by the split pattern and each pre-token is encoded on its own.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import struct
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +34,8 @@ _WORD_START = re.compile(f" (?<![{_SPACE}] )(?![{_SPACE}])")
 
 _SHIFT = {b: 256 + b for b in range(256)}
 _UNSHIFT = {256 + b: b for b in range(256)}
-#: Words whose ids a worker remembers, and their greatest length.
-MEMO_WORDS, MEMO_CHARS = 700_000, 40
+#: Words whose ids a worker remembers, their greatest length, and characters that are encoded in one go.
+MEMO_WORDS, MEMO_CHARS, GROUP_CHARS = 400_000, 40, 500_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -58,6 +61,10 @@ def model_bytes(tokens: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class ByteBpe:
     """Encodes texts to ids and decodes ids to bytes with a model of ``model_bytes``."""
 
@@ -69,30 +76,54 @@ class ByteBpe:
         self.split = regex.compile(SPLIT_PATTERN)
         self.memo: dict[str, bytes] = {}
 
-    def _encode_pre_tokens(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text, all their pre-tokens encoded in one call."""
-        cut = [[t.encode().decode("latin-1").translate(_SHIFT) for t in self.split.findall(text)] for text in texts]
-        known = self.ranks  # a whole pre-token in the vocabulary is one id, also where no merges lead to it
-        new = list({token for tokens in cut for token in tokens if token not in known})
-        ids = dict(zip(new, self.pieces.encode(new, num_threads=1), strict=True))
-        flat = ([i for t in tokens for i in (ids[t] if t in ids else (known[t],))] for tokens in cut)
-        return [struct.pack(f"<{len(each)}I", *each) for each in flat]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        head, *words = _WORD_START.split(text)
+    def _pre_tokens(self, word: str) -> list[str]:
+        """The pre-tokens of a word and the space before it."""
+        if word.isalpha():
+            return [" " + word]
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
+            return [" " + word[:-1], word[-1]]
+        return self.split.findall(" " + word)
+
+    def _pack(self, cut: list[list[str]]) -> list[bytes]:
+        """The packed ids of each list of pre-tokens, with one call for all that are new."""
+        ranks, new = self.ranks, list({token for tokens in cut for token in tokens})
+        pieces = [token.encode().decode("latin-1").translate(_SHIFT) for token in new]
+        # a whole pre-token in the vocabulary is one id, also where no merges lead to it
+        ids = {token: _packed((ranks[piece],)) for token, piece in zip(new, pieces, strict=True) if piece in ranks}
+        longer = [(token, piece) for token, piece in zip(new, pieces, strict=True) if piece not in ranks]
+        encoded = self.pieces.encode([piece for _, piece in longer], num_threads=1)
+        ids.update((token, _packed(each)) for (token, _), each in zip(longer, encoded, strict=True))
+        return [ids[tokens[0]] if len(tokens) == 1 else b"".join(map(ids.__getitem__, tokens)) for tokens in cut]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         memo = self.memo
         if len(memo) > MEMO_WORDS:
             memo.clear()
-        new = list(set(words).difference(memo))
-        first, *rest = self._encode_pre_tokens([head, *(" " + word for word in new)])
-        memo.update(zip(new, rest, strict=True))
-        packed = first + b"".join(map(memo.__getitem__, words))
+        cut = [_WORD_START.split(text) for text in texts]
+        heads = self._pack([self.split.findall(words.pop(0)) for words in cut])
+        new = list(set().union(*cut).difference(memo))
+        memo.update(zip(new, self._pack(list(map(self._pre_tokens, new))), strict=True))
+        packed = [head + b"".join(map(memo.__getitem__, words)) for head, words in zip(heads, cut, strict=True)]
         for word in new:
             if len(word) > MEMO_CHARS:
                 del memo[word]
         return packed
 
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
+
+    def encode_series(self, texts: pd.Series) -> Iterator[bytes]:
+        """``encode_all`` for any number of texts, some at a time."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars > GROUP_CHARS:
+                yield from self.encode_all(group)
+                group, chars = [], 0
+        yield from self.encode_all(group)
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
@@ -108,7 +139,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
 
     The whole text is encoded, without special tokens; a missing text counts as empty.
     """
-    encode = F.pandas_udf(lambda texts: texts.map(_codec(model).encode).astype(object), "binary")
+    encode = F.pandas_udf(lambda texts: pd.Series(list(_codec(model).encode_series(texts)), dtype=object), "binary")
     return docs.withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
 
 
@@ -120,6 +151,12 @@ def decode_ids(encoded: DataFrame, model: bytes, ids: str = "token_ids", data: s
 
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """Encode every document and decode it again; fingerprints of both results per ``doc_id``."""
-    both = decode_ids(encode_texts(docs.select("doc_id", "text"), model), model)
-    return both.select("doc_id", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    def digest(batches):
+        codec = _codec(model)
+        for batch in batches:
+            rows = [(doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest())
+                    for doc_id, ids in zip(batch["doc_id"], codec.encode_series(batch["text"]), strict=True)]
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInPandas(digest, schema)

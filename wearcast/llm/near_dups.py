@@ -32,6 +32,8 @@ from wearcast.session import materialize
 COORDINATES, COLLISIONS = 64, 36
 #: Documents of a posting list and of a group that are compared in one task, at most twice as many.
 LIST_CHUNK, GROUP_CHUNK = 4096, 1024
+#: Rows of three numbers that may be sent to every executor.
+SMALL_TABLE = 1_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 2 ** 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -179,6 +181,8 @@ def _decide(docs: DataFrame, sketches: DataFrame, classes: DataFrame, candidates
     roots = candidates.groupBy("component").agg((F.count("*") + 1).alias("size"))
     members = (candidates.join(roots, "component").select(F.col("node").alias("member"), "component", "size")
                .unionByName(roots.select(F.col("component").alias("member"), "component", "size")))
+    if candidates.count() < SMALL_TABLE:  # then the texts needn't be shuffled to find the members
+        members = F.broadcast(members)
     full = F.pandas_udf(lambda texts: texts.map(lambda text: shingles(text, similarity.words).tobytes()), "binary")
     sets = (docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("member"))
             .select("doc_id", "component", "size", full("text").alias("value")))

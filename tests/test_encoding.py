@@ -34,6 +34,15 @@ def test_constant_column_divides_by_one(spark):
     assert encoding.scaled_features(test, stage, SPEC).first().x == 2.0
 
 
+def test_constant_column_in_several_partitions(spark):
+    train = _table(spark, [1.1] * 147, ["M1"] * 147).repartition(3)
+    stats = {r.feature: r for r in encoding.scaler_statistics(train, SPEC).collect()}
+    assert (stats["x"].mean, stats["x"].std, stats["x"].scale) == (1.1, 0.0, 1.0)
+    stage = encoding.scaler_stage(encoding.scaler_statistics(train, SPEC), SPEC)
+    positions = encoding.design_matrix_entries(train, train, stage, SPEC).select("position").distinct().collect()
+    assert [r.position for r in positions] == [len(SPEC.numeric_features())]
+
+
 def test_one_hot_index(spark):
     train = _table(spark, [1, 2, 3, 4], ["M2", "M10", "M1", "M2"])
     rows = _table(spark, [1, 2, 3, 4, 5], ["M2", "M10", "M1", "M2", "MX"])

@@ -1,12 +1,15 @@
 """Model mechanics: fit, score, save and load, unseen machines, guards."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from wearcast.plans import features as ft
-from wearcast.plans import scoring, splits, training
+from wearcast.plans import jobs, scoring, splits, training
 from wearcast.session import materialize, work_path
 from wearcast.spec import FeatureSpec
+from wearcast.streaming import scoring_stream
 
 # a small forest keeps the unit test quick; the job itself uses 100 trees
 SPEC = FeatureSpec(forest={"numTrees": 10, "maxDepth": 8, "seed": 42, "featureSubsetStrategy": "sqrt",
@@ -61,3 +64,37 @@ def test_one_class_training_is_refused(fitted):
     _, train, _ = fitted
     with pytest.raises(ValueError, match="both classes"):
         training.fit_pipeline(train.filter("failure_event_occurred = 0"), SPEC)
+
+
+def test_request_stream_takes_late_requests_and_drops_copies(spark, fitted, tmp_path):
+    # made-up requests: one arrives 30 days late, one again after a restart, one is not valid
+    model, _, _ = fitted
+    path = work_path(spark, "stream-model")
+    training.save_model(model, SPEC, path)
+    body = ('{"timestamp": "2024-03-01T00:00:00", "machine_id": "M1", "sensor_1": 1, "sensor_2": 2, "sensor_3": 3, '
+            '"pressure_setting": 4, "temperature_setting": 5}')
+    day = dt.datetime(2024, 3, 31)
+    rows = {k: (k, day - dt.timedelta(days=d), text) for k, d, text in ((1, 0, body), (2, 0, "[]"), (3, 30, body), (4, 0, body))}
+    source, output, checkpoint = (str(tmp_path / name) for name in ("source", "output", "checkpoint"))
+    for delivery in ([1, 2, 1], [3, 1, 4], [2, 3]):
+        frame = spark.createDataFrame([rows[k] for k in delivery], "request_id bigint, received_at timestamp_ntz, payload string")
+        frame.coalesce(1).write.mode("append").parquet(source)
+        scoring_stream.start_request_stream(spark, source, frame.schema, path, output, checkpoint).awaitTermination()
+    results = scoring_stream.read_results(spark, output).collect()
+    assert sorted((r.request_id, r.status, r.prediction is None) for r in results) == [
+        (1, "scored", False), (2, "rejected", True), (3, "scored", False), (4, "scored", False)]
+
+
+def test_scoring_reads_and_decodes_requests_once(spark, fitted, sf001):
+    model, _, _ = fitted
+    requests = spark.read.parquet(f"{sf001}/score_requests.parquet")
+    plan = scoring.score_requests(requests, model, SPEC)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Union" not in plan
+
+
+def test_damaged_model_is_an_error(spark, sf0001, monkeypatch):
+    path = jobs._model_path(spark, sf0001, splits.CHRONOLOGICAL, False, jobs.READINGS_SPEC)
+    spark.range(1).write.parquet(path)
+    monkeypatch.setattr(jobs, "_train", lambda *args, **kwargs: pytest.fail("trained a new model"))
+    with pytest.raises(training.ModelUnavailable):
+        jobs.score_request_batch(spark, sf0001)

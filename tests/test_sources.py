@@ -74,3 +74,22 @@ def test_point_features(spark):
     assert row.sensor_1_roll_mean == row.sensor_1_roll_min == row.sensor_1_roll_max == 42.5
     assert row.sensor_1_roll_std == 0.0
     assert row.sensor_1_lag_1 == row.sensor_1_lag_3 == row.sensor_1_lag_5 == 42.5
+
+
+def test_csv_with_many_columns_and_quotes(spark):
+    # made-up export file: 100 columns before the usual ones, and quoted fields
+    more = ",".join(f"extra_{k}" for k in range(100))
+    line = ",".join(['"a,""b"""'] * 100)
+    text = f'{more},{HEADER}\n{line},2024-01-02 03:04:05,"M ""1"", a",1,2,3,4,5,1'
+    row = parse_exports(spark.createDataFrame([(1, text)], "export_id bigint, content string")).first()
+    assert (row.machine_id, row.sensor_3, row.temperature_setting, row.failure_event_occurred) == ('M "1", a', 3.0, 5.0, 1)
+
+
+def test_large_epoch_numbers_and_repeated_keys(spark):
+    # made-up request bodies for the test
+    late = BASE.replace('"2023-01-01T23:30:00+02:00"', "1700000000000")
+    twice = BASE.replace("}", ', "note": 1, "note": 2}')
+    requests = spark.createDataFrame([(0, late), (1, twice)], "request_id bigint, payload string")
+    rows = decode_requests(requests).selectExpr("request_id", "errors", "cast(timestamp as string) AS at").collect()
+    assert [r.errors for r in sorted(rows)] == [[], []]
+    assert sorted(rows)[0]["at"].startswith("+55840-")

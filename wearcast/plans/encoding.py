@@ -22,12 +22,18 @@ MACHINE_VECTOR = "_machine_vec"
 
 
 def scaler_statistics(train: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """(feature, mean, std, scale) for every numeric feature, in one aggregate."""
+    """(feature, mean, std, scale) for every numeric feature, in one aggregate.
+
+    A feature whose least and greatest value agree is constant: its mean is that value,
+    its deviation exactly 0 and its scale 1.
+    """
     feats = spec.numeric_features()
     aggs = []
     for c in feats:
         x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m__{c}"), F.stddev_pop(x).alias(f"s__{c}")]
+        constant = F.min(x) == F.max(x)
+        aggs += [F.when(constant, F.min(x)).otherwise(F.avg(x)).alias(f"m__{c}"),
+                 F.when(constant, F.lit(0.0)).otherwise(F.stddev_pop(x)).alias(f"s__{c}")]
     wide = train.agg(*aggs)
     rows = [
         F.struct(F.lit(c).alias("feature"), F.col(f"m__{c}").alias("mean"), F.col(f"s__{c}").alias("std"))

@@ -6,22 +6,24 @@ Each public function takes ``(spark, folder)``: the folder holds
 also write their model or results under the session's shared work folder.
 
 Shared intermediates (the feature table, trained models) are written once
-per input table and spec under the work folder and reused by later jobs of
-the same session; set ``spark.wearcast.reuseTables`` to ``false`` to rebuild them
-every time.
+per input table, spec and version of this library's code under the work folder
+and reused by later jobs; set ``spark.wearcast.reuseTables`` to ``false`` to
+rebuild them every time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import metrics, ordering, series
 from wearcast.plans import encoding, evaluation, features, scoring, splits, training
-from wearcast.session import materialize, work_path
+from wearcast.session import fresh_path, materialize, work_path
 from wearcast.sources import requests as req
 from wearcast.sources.csv_exports import parse_exports
 from wearcast.sources.readings import read_table, valid_readings
@@ -33,26 +35,37 @@ REUSE_CONF = "spark.wearcast.reuseTables"
 # ---------------------------------------------------------------------------
 # shared intermediates
 # ---------------------------------------------------------------------------
+@cache
+def _code_version() -> str:
+    """Changes with the source of the library, so that no table of other code is reused."""
+    package = Path(__file__).parents[1]
+    sources = sorted(p for part in ("", "functions", "operators", "plans", "sources") for p in (package / part).glob("*.py"))
+    return hashlib.sha1(b"".join(p.read_bytes() for p in sources)).hexdigest()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _source_identity(spark: SparkSession, folder: str, table: str) -> str:
-    """Path, size and modification time of a table's files: changes when the data does."""
+    """Code version, path, size and modification time of a table: changes when code or data do."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(hpath)
     status = fs.getFileStatus(hpath)
-    return f"{fs.makeQualified(hpath).toString()}|{summary.getLength()}|{status.getModificationTime()}"
+    return f"{_code_version()}|{fs.makeQualified(hpath).toString()}|{summary.getLength()}|{status.getModificationTime()}"
 
 
 def _stored(spark: SparkSession, kind: str, key: str, build) -> DataFrame:
-    """Read a stored intermediate, or build and store it first."""
+    """Read a stored intermediate, or build and store it first; without reuse each build has a path of its own."""
     digest = hashlib.sha1(key.encode()).hexdigest()[:20]
     path = work_path(spark, "tables", f"{kind}-{digest}")
-    reuse = spark.conf.get(REUSE_CONF, "true").lower() == "true"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if reuse and fs.exists(hpath):
+    if spark.conf.get(REUSE_CONF, "true").lower() != "true":
+        path = fresh_path(spark, kind)
+    elif _exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -115,15 +128,13 @@ def _train(spark: SparkSession, folder: str, method: str, csv: bool = False) ->
 
 
 def trained_model(spark: SparkSession, folder: str, method: str = splits.CHRONOLOGICAL):
-    """The saved model for this readings table, trained first when missing."""
+    """The saved model for this readings table, trained first when there is none yet.
+
+    A model that is there but can't be read is an error; nothing is trained in its place.
+    """
     path = _model_path(spark, folder, method, False, READINGS_SPEC)
-    reuse = spark.conf.get(REUSE_CONF, "true").lower() == "true"
-    if reuse:
-        try:
-            return training.load_model(spark, path)
-        except training.ModelUnavailable:
-            pass
-    _train(spark, folder, method)
+    if spark.conf.get(REUSE_CONF, "true").lower() != "true" or not _exists(spark, path):
+        _train(spark, folder, method)
     return training.load_model(spark, path)
 
 
@@ -193,8 +204,9 @@ def machine_time_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
-    # only the schema of the lazily planned feature table is needed
-    return features.column_roles(features.build_feature_table(readings(spark, folder), READINGS_SPEC), READINGS_SPEC)
+    # only the schema of the feature table is needed
+    no_rows = spark.createDataFrame([], readings(spark, folder).schema)
+    return features.column_roles(features.build_feature_table(no_rows, READINGS_SPEC), READINGS_SPEC)
 
 
 # ---------------------------------------------------------------------------
@@ -229,29 +241,32 @@ def label_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # encoding
 # ---------------------------------------------------------------------------
-def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return split_table(spark, folder).filter(F.col("split") == "train")
+def _train_rows(feats: DataFrame) -> DataFrame:
+    return splits.with_split(feats, READINGS_SPEC, splits.CHRONOLOGICAL).filter(F.col("split") == "train")
 
 
 def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return encoding.scaler_statistics(_train_rows(spark, folder), READINGS_SPEC)
+    return encoding.scaler_statistics(_train_rows(feature_table(spark, folder)), READINGS_SPEC)
 
 
 def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     spec = READINGS_SPEC
-    stage = encoding.scaler_stage(encoding.scaler_statistics(_train_rows(spark, folder), spec), spec)
-    return encoding.scaled_features(feature_table(spark, folder), stage, spec)
+    feats = feature_table(spark, folder)
+    stage = encoding.scaler_stage(encoding.scaler_statistics(_train_rows(feats), spec), spec)
+    return encoding.scaled_features(feats, stage, spec)
 
 
 def machine_one_hot_index(spark: SparkSession, folder: str) -> DataFrame:
-    return encoding.machine_one_hot_index(feature_table(spark, folder), _train_rows(spark, folder), READINGS_SPEC)
+    feats = feature_table(spark, folder)
+    return encoding.machine_one_hot_index(feats, _train_rows(feats), READINGS_SPEC)
 
 
 def design_matrix_entries(spark: SparkSession, folder: str) -> DataFrame:
     spec = READINGS_SPEC
-    train = _train_rows(spark, folder)
+    feats = feature_table(spark, folder)
+    train = _train_rows(feats)
     stage = encoding.scaler_stage(encoding.scaler_statistics(train, spec), spec)
-    return encoding.design_matrix_entries(feature_table(spark, folder), train, stage, spec)
+    return encoding.design_matrix_entries(feats, train, stage, spec)
 
 
 # ---------------------------------------------------------------------------

@@ -42,22 +42,29 @@ def request_feature_rows(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
     return training.align_features(feats, spec, ["request_id"])
 
 
-def _scored_or_rejected(rows: DataFrame, model: PipelineModel, spec: FeatureSpec, id_col: str) -> DataFrame:
-    """Score accepted rows; keep rejected ones with their errors and NULL scores."""
-    accepted = rows.filter(F.col("accepted"))
-    feats = training.align_features(point_features(accepted, spec), spec, [id_col, "errors"])
-    scored = training.score(model, feats).select(
-        id_col, F.lit("scored").alias("status"), "errors", "prediction", "probability_failure")
-    rejected = rows.filter(~F.col("accepted")).select(
-        id_col, F.lit("rejected").alias("status"), "errors",
-        F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("probability_failure"))
-    return scored.unionByName(rejected)
-
-
-def score_request_rows(requests: DataFrame, model: PipelineModel, spec: FeatureSpec) -> DataFrame:
-    """Validate and score request rows (already one per request id)."""
-    decoded = decode_requests(requests)
-    return _scored_or_rejected(decoded, model, spec, "request_id")
+def _scored_or_rejected(rows: DataFrame, model: PipelineModel, spec: FeatureSpec, id_col: str,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score accepted rows; keep rejected ones with their errors and NULL scores.
+
+    All rows go through the model in one pass. Rejected rows lack values that it
+    needs, so they get stand-ins, and their scores are dropped again.
+    """
+    stand_in = {spec.ts: F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), spec.key: F.lit(""),
+                **{m: F.lit(0.0) for m in spec.measures}}
+    complete = rows.withColumns({c: F.coalesce(F.col(c), value) for c, value in stand_in.items()})
+    feats = training.align_features(point_features(complete, spec), spec, [id_col, *keep, "errors", "accepted"])
+    accepted = F.col("accepted")
+    return training.score(model, feats).select(
+        id_col, *keep, F.when(accepted, "scored").otherwise("rejected").alias("status"), "errors",
+        F.when(accepted, F.col("prediction")).alias("prediction"),
+        F.when(accepted, F.col("probability_failure")).alias("probability_failure"))
+
+
+def score_request_rows(requests: DataFrame, model: PipelineModel, spec: FeatureSpec,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Validate and score request rows (already one per request id); columns in ``keep`` go along."""
+    decoded = decode_requests(requests, keep=("request_id", *keep))
+    return _scored_or_rejected(decoded, model, spec, "request_id", keep)
 
 
 def score_requests(requests: DataFrame, model: PipelineModel, spec: FeatureSpec) -> DataFrame:

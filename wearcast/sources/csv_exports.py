@@ -2,9 +2,8 @@
 
 Each export row holds a whole CSV file in ``content``. Files differ in column
 order (and some carry extra columns), so columns are bound by the header
-*name* of each file, never by position. Lines are split and parsed with
-Spark's CSV parser (``from_csv``), entirely JVM-side; the work is spread by
-file across tasks.
+*name* of each file, never by position, and a line may have any number of
+fields. All of it runs JVM-side; the work is spread by file across tasks.
 """
 
 from __future__ import annotations
@@ -21,17 +20,19 @@ NA_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Fields parsed per line; columns beyond this many are ignored.
-MAX_FIELDS = 64
-_FIELDS = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A comma with an even number of quotes after it stands between two fields.
+SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 TS_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?$"
 
 
 def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELDS, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    """The fields of a CSV line, without the quotes around them; a doubled quote stands for one."""
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.split(line, SEPARATOR), unquoted)
 
 
 def _missing(value: Column) -> Column:

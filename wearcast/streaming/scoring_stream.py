@@ -2,10 +2,12 @@
 
 Requests (or readings) arrive as Parquet files in a landing folder. Each row
 is scored alone with point features, exactly as the batch jobs do, by the
-model loaded once when the query starts. The file sink and the checkpoint
-give exactly-once output across stops and restarts; redelivered requests
-(same request id and receipt time) are dropped within a watermark, so the
-deduplication state stays bounded.
+model loaded once when the query starts.
+
+Requests may be delivered again at any later time, with the same id and receipt
+time. Results are therefore kept by receipt day, and each micro-batch skips the
+requests that the results of its days already have. A micro-batch that runs again
+after a failure replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from wearcast.plans import scoring, training
 
-# How long after a request's receipt time a redelivered copy is still recognised.
-REDELIVERY_WINDOW = "7 days"
+RESULT_SCHEMA = ("request_id bigint, status string, errors array<string>, prediction int, probability_failure double, "
+                 "received_on date, batch bigint")
 
 
 def _source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -41,12 +43,18 @@ def start_request_stream(spark: SparkSession, source: str, schema: StructType, m
     """
     model, spec = training.load_model(spark, model_path)
     stream = _source(spark, source, schema, files_per_batch)
-    # watermarks need a zoned timestamp; the shift is the same for every row
-    deduped = (stream.withColumn("_received", F.col("received_at").cast("timestamp"))
-               .withWatermark("_received", REDELIVERY_WINDOW)
-               .dropDuplicatesWithinWatermark(["request_id"]))
-    results = scoring.score_request_rows(deduped.drop("_received"), model, spec)
-    return _sink(results, output, checkpoint, "score_requests")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = batch.sparkSession.read.schema(RESULT_SCHEMA).parquet(output).filter(F.col("batch") != batch_id)
+        new = (batch.withColumn("received_on", F.to_date("received_at")).dropDuplicates(["request_id"])
+               .join(done.select("received_on", "request_id"), ["received_on", "request_id"], "left_anti"))
+        (scoring.score_request_rows(new, model, spec, keep=("received_on",)).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_on", "batch").parquet(output))
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .queryName("score_requests").trigger(availableNow=True).start())
 
 
 def start_reading_stream(spark: SparkSession, source: str, schema: StructType, model_path: str,

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from wearcast.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words of a source that are put in order in one task, about, and draws in one row before they are spread.
-LANE_WORDS, RUN = 4_000_000, 50_000
+#: Words of a source that are put in order in one task, about.
+LANE_WORDS = 4_000_000
+#: Draws in one row before they are spread, and in one task, about.
+RUN, TASK_DRAWS = 50_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,8 @@ def mix_documents(docs: DataFrame, plan: MixPlan) -> Mix:
         blocks[k] = n
     quotas = np.rint(np.array(targets) / np.maximum(words, 1) * blocks).astype(np.int64)
     return Mix(placed.select("doc_id", "size", "source_size", "target"),
-               _draws(docs, quotas, blocks, plan).join(parts, ["source_no", "block"])
+               # Spark takes the draws for few, as they grow from a short table, so it is told to shuffle them
+               _draws(docs, quotas, blocks, plan).join(parts.hint("merge"), ["source_no", "block"])
                .select("shard", "position", "doc_id", "first", "length"))
 
 
@@ -162,7 +165,7 @@ def _draws(docs: DataFrame, quotas: np.ndarray, blocks: np.ndarray, plan: MixPla
         return F.explode(F.sequence(first, first + count - 1, F.lit(step).cast("bigint")))
 
     end = F.col("first_draw") + F.col("draws")
-    short = table.withColumn("run", spread(F.col("first_draw"), F.col("draws"), RUN)).repartition("shard", "run")
+    short = table.withColumn("run", spread(F.col("first_draw"), F.col("draws"), RUN)).repartition(int(counts.sum()) // TASK_DRAWS + 1, "shard", "run")
     draws = short.withColumn("draw", spread(F.col("run"), F.least(end - F.col("run"), F.lit(RUN)), 1))
     index = F.pandas_udf(lambda i, n, key: pd.Series(permuted(i.to_numpy(), n.to_numpy(), key.to_numpy())), "bigint")
     key = F.xxhash64(F.lit(plan.seed), "source_no", F.floor(F.col("draw") / F.col("blocks")))

@@ -38,10 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each piece, and whether decoding them gives its text again."""
-    model = jobs.tokenizer_model()
-    both = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, model), model)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return both.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", exact.alias("exact"))
+    encoded = byte_bpe.encode_and_check(docs, jobs.tokenizer_model())
+    return encoded.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", "exact")
 
 
 STAGES = [

@@ -149,6 +149,22 @@ def decode_ids(encoded: DataFrame, model: bytes, ids: str = "token_ids", data: s
     return encoded.withColumn(data, decode(F.col(ids)))
 
 
+def encode_and_check(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """``encode_texts``, and column ``exact``: whether decoding the ids gives the text again.
+
+    One function does both, as Spark would encode every text twice for two that are chained.
+    """
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        codec = _codec(model)
+        ids = list(codec.encode_series(texts))
+        exact = [codec.decode(each) == text.encode() for each, text in zip(ids, texts, strict=True)]
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+
+    both = F.pandas_udf(encode, "token_ids binary, exact boolean")(F.coalesce(F.col(text), F.lit("")))
+    kept = [c for c in docs.columns if c not in ("token_ids", "exact")]
+    return docs.select(*kept, both.alias("_encoded")).select(*kept, "_encoded.*")
+
+
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """Encode every document and decode it again; fingerprints of both results per ``doc_id``."""
     def digest(batches):

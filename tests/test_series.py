@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame_equal, readings
+from wearcast.operators import series
 from wearcast.plans import features as ft
 from wearcast.session import materialize
 from wearcast.spec import FeatureSpec
@@ -82,3 +84,12 @@ def test_invalid_rows_are_left_out(spark):
     got = ft.gap_fill(df, spec).orderBy("reading_id").select("reading_id", "machine_id").collect()
     # no machine or no timestamp: dropped; ' A' is its own machine
     assert [(r[0], r[1]) for r in got] == [(1, "A"), (3, " A")]
+
+
+def test_far_off_timestamp_leaves_chunks_even(spark):
+    spec = FeatureSpec(chunk_rows=100)
+    rows = [(i, i, "A", float(i), 0) for i in range(1000)] + [(1000, -28_000_000, "A", 1.0, 0), (1001, 0, "B", 1.0, 0)]
+    chunked, n_hot = series.assign_chunks(readings(spark, rows), spec)
+    chunks = chunked.filter("machine_id = 'A'").groupBy("_chunk").agg(F.count("*").alias("n"), F.min("timestamp").alias("t")).orderBy("t").collect()
+    assert n_hot == 1 and sum(c.n for c in chunks) == 1001 and max(c.n for c in chunks) <= 100
+    assert [c["_chunk"] for c in chunks] == sorted(c["_chunk"] for c in chunks)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from wearcast.plans import scoring
-from wearcast.sources.csv_exports import parse_exports
+from wearcast.sources.csv_exports import parse_exports, read_csv_folder
 from wearcast.sources.requests import decode_requests
 from wearcast.spec import FeatureSpec
 
@@ -93,3 +93,14 @@ def test_large_epoch_numbers_and_repeated_keys(spark):
     rows = decode_requests(requests).selectExpr("request_id", "errors", "cast(timestamp as string) AS at").collect()
     assert [r.errors for r in sorted(rows)] == [[], []]
     assert sorted(rows)[0]["at"].startswith("+55840-")
+
+
+def test_csv_folder_reads_as_the_table_does(spark, tmp_path):
+    # made-up export files for the test
+    files = {"a b+c%20.csv": f"{HEADER}\n2024-01-02 03:04:05,M1,1.5,NA,,NaN,160,0\n", "site/line 1/x.csv": f"{SHUFFLED}\r\n7.25,fw,1,2,m1,2024-01-03 00:00:00,161,3,5"}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    table = spark.createDataFrame(list(files.items()), "file_name string, content string")
+    expected = parse_exports(table, "file_name").orderBy("file_name").collect()
+    assert len(expected) == 2 and read_csv_folder(spark, str(tmp_path)).orderBy("file_name").collect() == expected

@@ -6,8 +6,7 @@ whole history into one task, and one machine may hold a large share of all
 rows. The series is therefore cut into *chunks*:
 
 * Machines with at most ``spec.chunk_rows`` rows form one chunk.
-* Larger machines are cut into fixed-width time slices, the width chosen from
-  the machine's row count and time span (one small aggregate).
+* Larger machines are cut by time on the running count of their rows.
 
 A small per-chunk table carries what crosses chunk borders: the last known
 value of each measure (forward fill), the next known value (backward fill),
@@ -23,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearcast.session import materialize
 from wearcast.spec import FeatureSpec
 
 CHUNK = "_chunk"
@@ -31,8 +31,8 @@ NROWS = "_n"  # rows in this chunk
 POS = "machine_row"  # 1-based position of the row in its machine's order
 RN = "_rn"  # 1-based position inside the chunk
 
-# Largest number of hot machines whose chunk widths are broadcast to the scan;
-# beyond it the width table is joined with a shuffle.
+# Largest number of rows of a table about hot machines or chunks that is broadcast;
+# beyond it the table is joined with a shuffle.
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -47,31 +47,44 @@ def _order_cols(spec: FeatureSpec, desc: bool = False) -> list[Column]:
 # ---------------------------------------------------------------------------
 # chunking
 # ---------------------------------------------------------------------------
+def _bounded(side: DataFrame, n_rows: int) -> DataFrame:
+    """``side`` marked for a broadcast where its row count allows that."""
+    return F.broadcast(side) if n_rows <= MAX_BROADCAST_ROWS else side
+
+
 def assign_chunks(df: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, int]:
-    """Add ``_chunk``: 0 for ordinary machines, a time-slice number for hot ones.
+    """Add ``_chunk``: 0 for ordinary machines, a number that grows with time for hot ones.
 
-    Chunk numbers grow with the timestamp, so chunk order agrees with row
-    order. Rows that tie on the timestamp always share a chunk. Also returns
-    the number of hot machines (0 means every machine is a single chunk).
+    Hot machines are cut on the running count of their rows, so a chunk has at most
+    ``chunk_rows`` rows however unevenly they lie in time. Only rows that tie on the
+    timestamp always share a chunk. The count runs within each day, on top of the
+    totals of the days before. Also returns the number of hot machines (0 means every
+    machine is a single chunk).
     """
     key, ts = spec.key, spec.ts
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(ts).alias("_origin"), F.max(ts).alias("_last")
-    )
-    span = F.timestamp_diff("SECOND", F.col("_origin"), F.col("_last")) + F.lit(1)
-    # time slices expected to hold about half of chunk_rows on average
-    width = F.greatest(F.lit(1), F.floor(span * F.lit(spec.chunk_rows) / (F.col("_rows") * F.lit(2))))
-    hot = stats.filter(F.col("_rows") > spec.chunk_rows).select(
-        key, "_origin", width.cast("long").alias("_width")
-    )
+    hot = df.groupBy(key).count().filter(F.col("count") > spec.chunk_rows).select(key)
     n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn(CHUNK, F.lit(0).cast("long")), 0
-    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_ROWS else hot
-    out = df.join(side, key, "left")
-    slice_no = F.floor(F.timestamp_diff("SECOND", F.col("_origin"), F.col(ts)) / F.col("_width"))
-    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(slice_no).cast("long")
-    return out.withColumn(CHUNK, chunk).drop("_origin", "_width"), n_hot
+
+    day = F.to_date(ts)
+    times = (df.select(key, ts).join(_bounded(hot, n_hot), key, "left_semi")
+             .groupBy(key, day.alias("_day"), ts).agg(F.count(F.lit(1)).alias("_rows")))
+
+    def before(*part: str, order: str) -> Column:
+        earlier = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+
+    days = (times.groupBy(key, "_day").agg(F.sum("_rows").alias("_rows"))
+            .select(key, "_day", before(key, order="_day").alias("_days_before")))
+    total = F.col("_days_before") + F.col("_in_day")
+    starts = (times.withColumn("_in_day", before(key, "_day", order=ts)).join(days, [key, "_day"])
+              .groupBy(key, "_day", F.floor(total / max(1, spec.chunk_rows // 2)).alias("chunk")).agg(F.min(ts).alias("start")))
+    # per day the few chunks that begin or go on in it
+    cuts = materialize(starts.groupBy(key, "_day").agg(F.collect_list(F.struct("start", "chunk")).alias("_cuts")), "chunks")
+    out = df.withColumn("_day", day).join(_bounded(cuts, cuts.count()), [key, "_day"], "left")
+    latest = F.array_max(F.filter("_cuts", lambda cut: cut["start"] <= F.col(ts)))
+    return out.select(*df.columns, F.coalesce(latest["chunk"], F.lit(0)).cast("long").alias(CHUNK)), n_hot
 
 
 def _local_pass(chunked: DataFrame, spec: FeatureSpec, backward: bool = False) -> DataFrame:

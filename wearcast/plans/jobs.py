@@ -359,7 +359,11 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_triage(spark: SparkSession, folder: str) -> DataFrame:
-    return req.request_triage(_requests(spark, folder))
+    """Accepted and rejected requests; rejected ones also go, with their errors, to a table of their own."""
+    triage = materialize(req.request_triage(_requests(spark, folder)), "triage")
+    rejected = triage.filter("not accepted").select("request_id", "errors")
+    rejected.write.parquet(work_path(spark, "rejected-requests", os.urandom(8).hex()))
+    return triage
 
 
 def request_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,12 +41,16 @@ def check_measures_present(valid: DataFrame, spec: FeatureSpec) -> None:
 def fit_pipeline(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
     """Fit scaler, encoder and the class-balanced forest on training rows only."""
     weights = splits.class_weights(train, spec.label)
-    present = [r[spec.label] for r in weights.select(spec.label).collect()]  # at most two label values
+    counts = {r[spec.label]: r["n_rows"] for r in weights.collect()}  # at most two label values
+    present = list(counts)
     if sorted(present) != [0, 1]:
         raise ValueError(f"training rows must hold both classes, found {sorted(present)}")
     stage = encoding.scaler_stage(encoding.scaler_statistics(train, spec), spec)
     weighted = train.join(F.broadcast(weights.select(spec.label, F.col("weight").alias(WEIGHT))), spec.label)
     weighted = weighted.withColumn(LABEL, F.col(spec.label).cast("double"))
+    share = spec.fit_rows / sum(counts.values())
+    if share < 1:
+        weighted = weighted.filter(F.pmod(F.xxhash64(*spec.row_id), F.lit(2**32)) < int(share * 2**32))
     assembler = VectorAssembler(
         inputCols=[f"{encoding.SCALED_PREFIX}{c}" for c in spec.numeric_features()] + [encoding.MACHINE_VECTOR],
         outputCol=FEATURES, handleInvalid="error",

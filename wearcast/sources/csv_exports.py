@@ -1,4 +1,4 @@
-"""CSV export files stored one per row: parse them into typed readings.
+"""CSV export files, in a folder or stored one per row: parse them into typed readings.
 
 Each export row holds a whole CSV file in ``content``. Files differ in column
 order (and some carry extra columns), so columns are bound by the header
@@ -8,7 +8,7 @@ fields. All of it runs JVM-side; the work is spread by file across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.sources.readings import nan_to_null
@@ -79,7 +79,7 @@ def parse_exports(exports: DataFrame, id_col: str = "export_id", content: str =
                        F.when(label_text.try_cast("double") == F.floor(label_text.try_cast("double")),
                               label_text.try_cast("double").cast("int")))
     cols = [
-        F.col(id_col).cast("bigint").alias(id_col),
+        F.col(id_col),
         F.col("_idx").cast("int").alias("line_no"),
         wall_clock(field("timestamp")).alias("timestamp"),
         field("machine_id").alias("machine_id"),
@@ -87,3 +87,18 @@ def parse_exports(exports: DataFrame, id_col: str = "export_id", content: str =
         label.alias("failure_event_occurred"),
     ]
     return body.select(*cols)
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of every CSV file in ``folder`` and its subfolders.
+
+    As ``parse_exports``, with ``file_name`` (the path below ``folder``) in place of the
+    export id. Spark leaves out files whose name starts with a dot or an underscore.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # file paths are given as addresses, in which a plus sign stands for itself
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(file_path, root.rstrip("/") + "/", -1)
+    return parse_exports(files.select(name.alias("file_name"), F.col("value").alias("content")), "file_name")

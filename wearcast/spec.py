@@ -24,6 +24,8 @@ class FeatureSpec:
     ``row_id`` lists the columns that identify a row; after ``ts`` they also
     break ties in each machine's order, so the order is total.
     ``chunk_rows`` bounds the rows one window task handles for one machine.
+    ``fit_rows`` is about how many training rows the forest learns from at most;
+    which ones depends only on their ids.
     """
 
     key: str = "machine_id"
@@ -35,6 +37,7 @@ class FeatureSpec:
     lags: tuple[int, ...] = (1, 3, 5)
     chunk_rows: int = 500_000
     train_fraction: float = 0.8
+    fit_rows: int = 1_000_000
     forest: dict = field(
         default_factory=lambda: {"numTrees": 100, "maxDepth": 30, "seed": 42,
                                  "featureSubsetStrategy": "sqrt", "maxBins": 32}

@@ -98,3 +98,25 @@ def test_damaged_model_is_an_error(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "_train", lambda *args, **kwargs: pytest.fail("trained a new model"))
     with pytest.raises(training.ModelUnavailable):
         jobs.score_request_batch(spark, sf0001)
+
+
+def test_importance_covers_every_feature(fitted):
+    rows = training.feature_importance(fitted[0], SPEC).collect()
+    assert [r.feature for r in rows] == SPEC.feature_columns()
+    assert all(0 <= r.importance <= 1 for r in rows) and abs(sum(r.importance for r in rows) - 1) < 1e-9
+
+
+def test_fleet_is_ranked_by_each_machines_last_reading(spark, fitted, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "trained_model", lambda *args: (fitted[0], SPEC))
+    rows = jobs.fleet_risk_ranking(spark, sf0001).toPandas()
+    valid = spark.read.parquet(f"{sf0001}/sensor_readings.parquet").dropna(subset=["machine_id", "timestamp"]).toPandas()
+    last = valid.sort_values(["timestamp", "reading_id"]).groupby("machine_id").agg(n=("reading_id", "size"), last=("reading_id", "last"))
+    assert dict(zip(rows["machine_id"], rows["reading_id"], strict=True)) == last[last["n"] >= 6]["last"].to_dict()
+    assert (rows["probability_failure"].rank(method="min", ascending=False) == rows["risk_rank"]).all()
+
+
+def test_forest_learns_from_a_bounded_share(fitted):
+    _, train, _ = fitted
+    model = training.fit_pipeline(train, SPEC.with_(fit_rows=500))
+    trees = model.stages[-1].trees
+    assert len(trees) == 10 and max(tree.numNodes for tree in trees) < max(tree.numNodes for tree in fitted[0].stages[-1].trees)

@@ -81,3 +81,13 @@ def test_class_weights_and_prevalence(spark):
     assert math.isclose(w[0], 0.8) and math.isclose(w[1], 4 / 3)
     p = splits.label_prevalence(df, "y").first()
     assert (p.n_test, p.n_positive, p.prevalence) == (8, 3, 0.375)
+
+
+def test_monthly_drift(spark):
+    spec = FeatureSpec(measures=("sensor_1",))
+    rows = [(dt.datetime(2024, 1, 5), "train", 1.0), (dt.datetime(2024, 1, 31, 23, 59), "train", 3.0),
+            (dt.datetime(2024, 1, 31, 23, 59), "test", 7.0), (dt.datetime(2025, 1, 1), "test", 4.0)]
+    got = splits.monthly_drift(spark.createDataFrame(rows, "timestamp timestamp_ntz, split string, sensor_1 double"), spec)
+    assert sorted(map(tuple, got.collect())) == [
+        (dt.date(2024, 1, 1), "sensor_1", 2, 2.0, 1.0, 1, 7.0, 0.0),
+        (dt.date(2025, 1, 1), "sensor_1", 0, None, None, 1, 4.0, 0.0)]

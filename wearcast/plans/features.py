@@ -45,6 +45,14 @@ def derived_series(readings: DataFrame, spec: FeatureSpec, materialize_fn=None)
     return out.withColumns(calendar_columns(F.col(spec.ts)))
 
 
+def latest_rows(readings: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
+    """The features of each machine's last reading, labelled or not, where it has full history."""
+    full = derived_series(readings, spec, materialize_fn)
+    row = F.struct(*[F.col(c) for c in feature_table_columns(spec)])
+    last = full.groupBy(spec.key).agg(F.max_by(row, F.struct(*[F.col(c) for c in spec.order])).alias("_last")).select("_last.*")
+    return last.filter(complete_condition(spec)[1])
+
+
 def build_feature_table(readings: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
     """The model's feature table: one row per labelled reading with complete history."""
     full = derived_series(readings, spec, materialize_fn)

@@ -224,6 +224,11 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
     return splits.split_summary(feature_table(spark, folder), READINGS_SPEC)
 
 
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How the measures of training and test rows differ from month to month."""
+    return splits.monthly_drift(split_table(spark, folder), READINGS_SPEC)
+
+
 def unseen_machine_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     return splits.unseen_machine_test_rows(feature_table(spark, folder), READINGS_SPEC)
 
@@ -335,6 +340,21 @@ def holdout_classification_report(spark: SparkSession, folder: str) -> DataFrame
     return metrics.classification_report(preds, READINGS_SPEC.label)
 
 
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features drive the trained forest."""
+    return training.feature_importance(*trained_model(spark, folder))
+
+
+def fleet_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every machine's failure risk at its latest reading, ranked; equal risks share a rank."""
+    model, spec = trained_model(spark, folder)
+    scored = materialize(training.score(model, features.latest_rows(readings(spark, folder), spec, materialize)), "fleet")
+    scored = scored.withColumn("_order", -F.col("probability_failure"))
+    ranks = ordering.prefix_offsets(scored.groupBy("_order").count(), ["_order"])
+    return scored.join(ranks, "_order").select(spec.key, *spec.row_id, spec.ts, "probability_failure", "prediction",
+                                               (F.col("_offset") + 1).alias("risk_rank"))
+
+
 def serving_skew_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out metrics with real history features versus single-reading point features."""
     model, spec = trained_model(spark, folder)

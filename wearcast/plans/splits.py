@@ -10,7 +10,7 @@ never by ranking the whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators.ordering import cut_by_key_then_time, cut_by_time
@@ -49,6 +49,25 @@ def split_summary(features: DataFrame, spec: FeatureSpec) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def monthly_drift(split: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Rows, mean and population deviation of each measure per calendar month, for train and test rows apart."""
+    aggs = []
+    for side in ("train", "test"):
+        on_side = F.col("split") == side
+        aggs.append(F.count_if(on_side).alias(f"n_{side}"))
+        for m in spec.measures:
+            value = F.when(on_side, F.col(m))
+            aggs += [F.avg(value).alias(f"mean_{side}__{m}"), F.stddev_pop(value).alias(f"std_{side}__{m}")]
+    wide = split.groupBy(F.trunc(F.to_date(spec.ts), "month").alias("month")).agg(*aggs)
+
+    def row(m: str) -> Column:
+        sides = [(F.col(f"n_{s}").alias(f"n_{s}"), F.col(f"mean_{s}__{m}").alias(f"mean_{s}"), F.col(f"std_{s}__{m}").alias(f"std_{s}"))
+                 for s in ("train", "test")]
+        return F.struct(F.lit(m).alias("measure"), *sides[0], *sides[1])
+
+    return wide.select("month", F.inline(F.array(*map(row, spec.measures))))
+
+
 def unseen_machine_rows(split: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Test rows, and test rows whose machine has no training row: (n_test, n_test_unseen)."""
     per_machine = split.groupBy(spec.key).agg(

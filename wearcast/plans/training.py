@@ -72,6 +72,14 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
                       F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
 
 
+def feature_importance(model: PipelineModel, spec: FeatureSpec) -> DataFrame:
+    """Each model input's share of the impurity decrease; all machine positions count as the one machine column."""
+    shares = model.stages[-1].featureImportances.toArray()
+    numeric = spec.numeric_features()
+    rows = [(spec.key, float(shares[len(numeric):].sum())), *zip(numeric, shares[:len(numeric)].tolist(), strict=True)]
+    return SparkSession.getActiveSession().createDataFrame(rows, "feature string, importance double")
+
+
 def evaluate(scored: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row: n_test, prevalence, accuracy, precision, recall, f1, roc_auc."""
     m = metrics.binary_metrics(scored, spec.label)

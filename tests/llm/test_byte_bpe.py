@@ -5,6 +5,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wearcast.llm import byte_bpe
 from wearcast.llm.jobs import RANK_FILE
@@ -38,6 +39,9 @@ def test_odd_rows(spark):
     out = sorted((r.doc_id, r.n_tokens) for r in byte_bpe.round_trip(docs, MODEL).collect())
     assert out == [(1, 0), (2, 0), (2, 0), (3, len(PEER.encode_ordinary(rows[3][1])))]
     assert byte_bpe.round_trip(docs.limit(0), MODEL).count() == 0
+    checked = byte_bpe.encode_and_check(docs.withColumn("exact", F.lit("own")), MODEL).collect()
+    assert sorted((r.doc_id, len(r.token_ids) // 4) for r in checked) == out and all(r.exact is True for r in checked)
+    assert byte_bpe.encode_and_check(docs.limit(0), MODEL).count() == 0
 
 
 def test_gaps_in_ranks_are_an_error(tmp_path):

@@ -40,6 +40,15 @@ def test_moved_blocks_are_found(spark):
     assert cleaned(spark, [(1, "\n".join(blocks)), (2, "\n".join(blocks[k] for k in order) + "\nnew")]) == {1: "\n".join(blocks), 2: "new"}
 
 
+def test_edited_copies_lose_what_repeats(spark):
+    """Made-up edits: one word changed within a line, and lines changed between equal ones."""
+    a, b, c = (passage(name, 120) for name in "abc")
+    short = [passage(f"s{k}x", 20) for k in range(7)]
+    edited = [line if k % 2 else f"new{k}" for k, line in enumerate(short)]
+    texts = {1: f"{a}\n{b}", 2: a.replace("a60 ", "other ") + f"\n{c}", 3: "\n".join(short), 4: "\n".join(edited)}
+    assert cleaned(spark, texts.items()) == {1: texts[1], 2: f"other\n{c}", 3: texts[3], 4: "new0\nnew2\nnew4\nnew6"}
+
+
 def test_odd_rows(spark):
     long = "\n".join(passage(f"l{k}x", 9) for k in range(5000))
     assert cleaned(spark, [(1, None), (2, ""), (3, long), (4, long), (5, "a\n" * 3000), (6, "a\n" * 3000)]) == {

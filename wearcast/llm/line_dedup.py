@@ -1,23 +1,26 @@
 """Line dedup by pairwise alignment.
 
 Text that repeats across documents stays in the first document that has it and is cut
-from the later ones. The unit is a run of whole lines with at least ``LEAST_WORDS`` words,
-so short lines that many documents share, such as a licence note, are left alone.
-
-1. From every line on, the shortest run with enough words is hashed. Such hashes are rare:
-   two documents with one in common overlap.
-2. A later document is paired with the first document of each run it shares, however
-   many others have it too, so pairs grow with the text and not with its copies.
-3. Each pair is aligned by a patience diff: runs that occur once on both sides are
-   matched in their longest common order and grown to whole common blocks. What is left
-   is aligned again, so moved and repeated blocks are found too.
-4. The later document loses the aligned blocks.
+from the later ones. At least ``LEAST_WORDS`` words must repeat, in a row or over whole
+lines in the same order, so short lines that many documents share, such as a licence
+note, are left alone.
+
+1. Each document is known by its lines and by hashes of short word runs, chosen so that
+   two documents with ``LEAST_WORDS`` equal words in a row have one in common.
+2. A later document is paired with the first document of each line or run it shares, and
+   with all others if few have it. Pairs whose shared lines have too few words are dropped.
+3. Each pair is aligned: long equal word runs are found wherever they start, and equal
+   lines are matched in their longest common order and grown word by word into the lines
+   beside them. What is left is aligned again, so moved and repeated blocks are found too.
+4. The later document loses the aligned words.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,20 +31,26 @@ from pyspark.sql import functions as F
 from wearcast.session import materialize
 
 LEAST_WORDS = 50
-
-
-def line_runs(text: str | None, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each line, and of the run of ``least_words`` words that starts there (0: too little text).
-
-    Space around a line doesn't count.
-    """
-    lines = [line.strip() for line in (text or "").encode().split(b"\n")]
-    words = np.cumsum([0] + [len(line.split()) for line in lines])
-    runs, ends = np.zeros(len(lines), np.int64), np.searchsorted(words, words[:-1] + least_words)
-    for start, end in enumerate(ends.tolist()):
-        if end <= len(lines) and lines[start]:
-            runs[start] = np.int64(xxhash.xxh3_64_intdigest(b"\n".join(lines[start:end])) >> 1 | 1)
-    return np.array([xxhash.xxh64_intdigest(line) >> 1 for line in lines], np.int64), runs
+#: A line or run that at most so many documents have pairs all of them.
+FEW = 20
+#: Of a line that repeats only in part, fewer words than this stay: they may be equal by chance.
+LEAST_PART = 5
+_WORD = re.compile(r"\S+\s*", re.ASCII)
+
+
+def run_hashes(words: list[bytes], least_words: int = LEAST_WORDS) -> np.ndarray:
+    """Hashes of short word runs, at least one from any ``least_words`` words in a row."""
+    if len(words) < least_words:
+        return np.zeros(0, np.int64)
+    hashes, size = np.fromiter(map(crc32, words), np.uint64, len(words)), 1
+    while size * 4 <= least_words and size < 16:
+        hashes, size = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:], size * 2
+        hashes ^= hashes >> np.uint64(29)
+    width, seen = least_words - size + 1, 1
+    while seen < width:  # the least hash of every ``width`` runs in a row
+        step = min(seen, width - seen)
+        hashes, seen = np.minimum(hashes[:-step], hashes[step:]), seen + step
+    return np.unique(hashes).view(np.int64)
 
 
 def longest_rising(values: list[int]) -> list[int]:
@@ -58,72 +67,144 @@ def longest_rising(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def common_lines(later: np.ndarray, later_runs: np.ndarray, first: np.ndarray, first_runs: np.ndarray) -> np.ndarray:
-    """Which lines of the later document stand in blocks that the first document has as well."""
-    cut = np.zeros(len(later), bool)
-    place: dict[int, int] = {}
-    for k, run in enumerate(first_runs.tolist()):
-        place.setdefault(run, k)
-    place.pop(0, None)
-    once_there = {run for run, n in Counter(first_runs.tolist()).items() if n == 1}
-    waiting = [k for k, run in enumerate(later_runs.tolist()) if run in place]
-    while waiting:
-        runs = [int(later_runs[k]) for k in waiting]
-        once_here = {run for run, n in Counter(runs).items() if n == 1}
-        anchors = [(k, place[run]) for k, run in zip(waiting, runs, strict=True) if run in once_here and run in once_there]
-        anchors = anchors or [(waiting[0], place[runs[0]])]
-        for k in longest_rising([there for _, there in anchors]):
-            here, there = anchors[k]
-            if not cut[here]:
-                start, end = here, here
-                while start > 0 and there - (here - start) > 0 and later[start - 1] == first[there - (here - start) - 1]:
-                    start -= 1
-                while end < len(later) and there + end - here < len(first) and later[end] == first[there + end - here]:
-                    end += 1
+def _line_words(text: str) -> list[list[bytes]]:
+    return [line.split() for line in text.encode().split(b"\n")]
+
+
+def common_words(later: str, first: str, least_words: int = LEAST_WORDS) -> np.ndarray:
+    """Which words of the later text stand in passages that the first one has as well."""
+    here_lines, there_lines = _line_words(later), _line_words(first)
+    here, there = [w for line in here_lines for w in line], [w for line in there_lines for w in line]
+    cut = np.zeros(len(here), bool)
+
+    def block(k: int, m: int) -> tuple[int, int]:
+        start, end, shift = k, k, m - k
+        while start > 0 and start + shift > 0 and here[start - 1] == there[start + shift - 1]:
+            start -= 1
+        while end < len(here) and end + shift < len(there) and here[end] == there[end + shift]:
+            end += 1
+        return start, end
+
+    step = (least_words + 1) // 2
+    places = defaultdict(list)
+    for m in range(0, len(there) - step + 1, step):
+        places[tuple(there[m:m + step])].append(m)
+    k = 0
+    while k <= len(here) - step:
+        for m in places.get(tuple(here[k:k + step]), ()):
+            start, end = block(k, m)
+            if end - start >= least_words:
                 cut[start:end] = True
-        cut[waiting[0]] |= not cut[waiting].any()  # only if equal runs had unequal lines: go on all the same
-        waiting = [k for k in waiting if not cut[k]]
+                k = max(k, end - step)
+                break
+        k += 1
+
+    starts = np.cumsum([0, *map(len, here_lines)]).tolist()
+    spots, at = defaultdict(list), 0
+    for line in there_lines:
+        spots[tuple(line)].append(at)
+        at += len(line)
+    waiting, met = [], Counter()
+    for k, line in zip(starts, map(tuple, here_lines), strict=False):
+        if line and line in spots:  # the second such line goes with the second one there, and so on
+            waiting.append((k, spots[line][met[line] % len(spots[line])], len(line)))
+            met[line] += 1
+    while sum(n for *_, n in waiting) >= least_words:
+        chain = [waiting[k] for k in longest_rising([m for _, m, _ in waiting])]
+        if sum(n for *_, n in chain) >= least_words:
+            for k, m, n in chain:
+                if not cut[max(k - 1, 0):k + n + 1].all():
+                    start, end = block(k, m)
+                    cut[start:end] = True
+        used = set(chain)
+        waiting = [x for x in waiting if x not in used and not cut[x[0]:x[0] + x[2]].all()]
     return cut
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` and ``cut_lines``, the numbers (from 0) of the lines that an earlier document has, where there are any."""
+def without_words(text: str, cut: np.ndarray) -> tuple[str, int]:
+    """The text without the marked words, and how many lines lost some."""
+    kept, at, changed, gone = [], 0, 0, False
+    for line in text.split("\n"):
+        n = len(line.encode().split())
+        marks, at = cut[at:at + n], at + n
+        if n == 0 and gone and (at == len(cut) or cut[at]):
+            changed += 1  # an empty line within a passage
+        elif n and marks.all():
+            changed, gone = changed + 1, True
+        elif marks.sum() >= LEAST_PART:
+            mark = iter(marks.tolist())
+            kept.append(_WORD.sub(lambda word: "" if next(mark) else word[0], line).rstrip())
+            changed, gone = changed + 1, bool(marks[-1])
+        else:
+            kept.append(line)
+            gone = gone and n == 0
+    return "\n".join(kept), changed
+
+
+def document_pairs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id`` and ``first_id`` of documents that may share a passage, the later one first."""
     def outline(batches):
         for batch in batches:
-            lines, runs = zip(*(line_runs(text, least_words) for text in batch["text"]), strict=True) if len(batch) else ((), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lines": lines, "runs": runs})
-
-    outlines = docs.select("doc_id", "text").mapInPandas(outline, "doc_id bigint, lines array<bigint>, runs array<bigint>")
-    outlines = materialize(outlines.filter(F.exists("runs", lambda run: run != 0)), "outlines")
-    runs = outlines.select("doc_id", F.explode(F.array_distinct("runs")).alias("run")).filter("run <> 0")
-    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
-    pairs = runs.join(firsts, "run").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
-
-    there = outlines.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("first_id"), F.col("lines").alias("first_lines"), F.col("runs").alias("first_runs"))
-    aligned = outlines.dropDuplicates(["doc_id"]).join(pairs, "doc_id").join(there, "first_id")
+            ids, keys, sizes = [], [], []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                lines: Counter[int] = Counter()
+                for line in (text or "").encode().split(b"\n"):
+                    if words := line.split():
+                        lines[xxhash.xxh3_64_intdigest(b" ".join(words)) >> 1] += len(words)
+                runs = run_hashes((text or "").encode().split(), least_words)
+                ids.append(np.full(len(lines) + len(runs), doc_id, np.int64))
+                keys += [np.fromiter(lines, np.int64, len(lines)), runs]
+                sizes += [np.fromiter(lines.values(), np.int64, len(lines)), np.full(len(runs), least_words)]
+            if ids:
+                yield pd.DataFrame({"doc_id": np.concatenate(ids), "key": np.concatenate(keys), "n": np.concatenate(sizes)})
+
+    keys = materialize(docs.select("doc_id", "text").mapInPandas(outline, "doc_id bigint, key bigint, n int"), "keys")
+    firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("holders"))
+    shared = materialize(keys.join(firsts.filter("first_id < last_id"), "key"), "shared")
+    few = shared.filter(F.col("holders").between(3, FEW))
+    others = few.filter("doc_id > first_id").select("key", F.col("doc_id").alias("other_id"))
+    pairs = shared.filter("doc_id > first_id").select("doc_id", "first_id", "n").unionByName(
+        few.join(others, "key").filter("doc_id > other_id").select("doc_id", F.col("other_id").alias("first_id"), "n"))
+    return pairs.groupBy("doc_id", "first_id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_words).drop("n")
+
+
+def shortened_texts(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id``, ``text`` and ``cut_lines`` of the documents that repeat passages of earlier ones."""
+    pairs = materialize(document_pairs(docs, least_words), "pairs")
+    texts = docs.select("doc_id", "text").join(pairs.select("doc_id").union(pairs.select("first_id")).distinct(), "doc_id", "left_semi")
+    texts = materialize(texts.dropDuplicates(["doc_id"]), "texts")
+    aligned = texts.join(pairs, "doc_id").join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
 
     def align(batches):
         for batch in batches:
-            sides = zip(batch["lines"], batch["runs"], batch["first_lines"], batch["first_runs"], strict=True)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "cut": [np.flatnonzero(common_lines(*side)) for side in sides]})
+            cuts = [np.flatnonzero(common_words(*pair, least_words)) for pair in zip(batch["text"], batch["first_text"], strict=True)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "cut": cuts})
+
+    def shorten(batches):
+        for batch in batches:
+            rows = []
+            for doc_id, text, cuts in zip(batch["doc_id"], batch["text"], batch["cuts"], strict=True):
+                cut = np.zeros(len(text.encode().split()), bool)
+                cut[np.concatenate(list(cuts))] = True
+                rows.append((doc_id, *without_words(text, cut)))
+            yield pd.DataFrame(rows, columns=["doc_id", "text", "cut_lines"])
 
-    cuts = aligned.mapInPandas(align, "doc_id bigint, cut array<int>")
-    return cuts.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cut")))).alias("cut_lines"))
+    cuts = aligned.select("doc_id", "text", "first_text").mapInPandas(align, "doc_id bigint, cut array<int>").filter(F.size("cut") > 0)
+    cuts = cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
+    return texts.join(cuts, "doc_id").mapInPandas(shorten, "doc_id bigint, text string, cut_lines int").filter("cut_lines > 0")
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with repeated blocks cut from ``text``, and ``cut_lines``, how many lines went.
+    """``docs`` with repeated passages cut from ``text``, and ``cut_lines``, how many lines lost words.
 
     Earlier and later go by ``doc_id``. A document of which everything repeats keeps an
     empty text. Missing and empty texts are returned as they are; so is text repeated only
     within one document. Rows that repeat a ``doc_id`` must be equal. ``n_chars``, if there
     is such a column, follows the text.
     """
-    cuts = repeated_lines(docs, least_words).select(F.col("doc_id").alias("_cut_id"), F.col("cut_lines").alias("_cut"))
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_cut", k)), "\n")
-    out = {"text": F.when(F.col("_cut").isNull(), F.col("text")).otherwise(rest), "cut_lines": F.coalesce(F.size("_cut"), F.lit(0))}
-    joined = joined.withColumns(out)
+    short = shortened_texts(docs, least_words).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), F.col("cut_lines").alias("_cut"))
+    joined = docs.join(short, F.col("doc_id") == F.col("_id"), "left")
+    joined = joined.withColumns({"text": F.coalesce("_text", "text"), "cut_lines": F.coalesce("_cut", F.lit(0))})
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         joined = joined.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(length))

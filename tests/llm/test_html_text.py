@@ -20,6 +20,11 @@ def test_prose_without_an_article_element():
     assert main_text(page) == f"Title\n{(PROSE * 3).strip()}\n{(PROSE * 2).strip()}"
 
 
+def test_prose_directly_in_the_body():
+    page = f"<html><body><nav>Home</nav><p>{PROSE * 3}</p><ul><li>one<li>two</ul><p>{PROSE * 2}</p><table><tr><td>3</td></tr></table></body></html>"
+    assert main_text(page) == f"{(PROSE * 3).strip()}\none\ntwo\n{(PROSE * 2).strip()}\n3"
+
+
 def test_pages_without_text():
     assert [main_text(p) for p in (None, "", "<p>", "<html><body><nav>a</nav></body>")] == [""] * 4
 

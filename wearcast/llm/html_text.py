@@ -124,15 +124,15 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
     return fused
 
 
-def _region(path: tuple[str, ...]) -> tuple[str, ...] | None:
+def _region(path: tuple[str, ...]) -> tuple[str, ...]:
     """The part of the page that a prose path stands for: its article, else the element around the block.
 
-    None where that is the page itself.
+    That may be the body, as page furniture is left out before.
     """
     for k, label in enumerate(path):
         if label.partition(".")[0] in ("article", "main"):
             return path[:k + 1]
-    return path[:-1] if len(path) > 3 else None
+    return path[:-1]
 
 
 def main_text(html: str | None, threshold: float = 1.0) -> str:
@@ -148,7 +148,7 @@ def main_text(html: str | None, threshold: float = 1.0) -> str:
     best = max(scores.values())
     least = min(best, threshold * float(np.std(list(scores.values()))) or best)
     prose = {path for path, score in scores.items() if score >= least}
-    regions = {_region(path) for path in prose} - {None}
+    regions = {_region(path) for path in prose}
 
     def is_content(path: tuple[str, ...]) -> bool:
         heading = re.match(r"h[1-6]\.", path[-1]) if path else None

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import byte_bpe, html_text, line_dedup, masked_lm, mixing, multi_index, near_dups, quality, voronoi_join
+from wearcast.llm import (byte_bpe, html_text, lexical_search, line_dedup, masked_lm, mixing, multi_index, near_dups, quality, repeats,
+                          voronoi_join)
 from wearcast.sources.readings import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -66,3 +67,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Learn how the documents read and score each of them."""
     docs = read_table(spark, folder, "documents")
     return masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def documents_without_common_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, each without the passages of 200 bytes that also start anywhere else."""
+    return repeats.removal_digests(read_table(spark, folder, "documents"), least=200)

@@ -92,12 +92,13 @@ def test_scoring_reads_and_decodes_requests_once(spark, fitted, sf001):
     assert plan.count("Relation [") == 1 and "Union" not in plan
 
 
-def test_damaged_model_is_an_error(spark, sf0001, monkeypatch):
-    path = jobs._model_path(spark, sf0001, splits.CHRONOLOGICAL, False, jobs.READINGS_SPEC)
-    spark.range(1).write.parquet(path)
+def test_missing_and_damaged_models_are_errors(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "_train", lambda *args, **kwargs: pytest.fail("trained a new model"))
-    with pytest.raises(training.ModelUnavailable):
-        jobs.score_request_batch(spark, sf0001)
+    for _ in range(2):
+        for job in (jobs.score_request_batch, jobs.score_requests_with_history, jobs.fleet_risk_ranking):
+            with pytest.raises(training.ModelUnavailable):
+                job(spark, sf0001)
+        spark.range(1).write.mode("overwrite").parquet(jobs.model_path(spark, sf0001))
 
 
 def test_importance_covers_every_feature(fitted):
@@ -107,7 +108,7 @@ def test_importance_covers_every_feature(fitted):
 
 
 def test_fleet_is_ranked_by_each_machines_last_reading(spark, fitted, sf0001, monkeypatch):
-    monkeypatch.setattr(jobs, "trained_model", lambda *args: (fitted[0], SPEC))
+    monkeypatch.setattr(jobs, "saved_model", lambda *args: (fitted[0], SPEC))
     rows = jobs.fleet_risk_ranking(spark, sf0001).toPandas()
     valid = spark.read.parquet(f"{sf0001}/sensor_readings.parquet").dropna(subset=["machine_id", "timestamp"]).toPandas()
     last = valid.sort_values(["timestamp", "reading_id"]).groupby("machine_id").agg(n=("reading_id", "size"), last=("reading_id", "last"))

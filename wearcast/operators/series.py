@@ -100,7 +100,7 @@ def _local_pass(chunked: DataFrame, spec: FeatureSpec, backward: bool = False) -
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {RN: F.row_number().over(w), NROWS: F.count(F.lit(1)).over(whole)}
-    for m in spec.measures:
+    for m in spec.filled:
         cols[f"_ff__{m}"] = F.last(m, ignorenulls=True).over(run)
         cols[f"_cf__{m}"] = F.first(m, ignorenulls=True).over(whole)
         cols[f"_cl__{m}"] = F.last(m, ignorenulls=True).over(whole)
@@ -108,7 +108,7 @@ def _local_pass(chunked: DataFrame, spec: FeatureSpec, backward: bool = False) -
     if backward:
         desc = Window.partitionBy(spec.key, CHUNK).orderBy(*_order_cols(spec, desc=True)).rowsBetween(
             Window.unboundedPreceding, 0)
-        out = out.withColumns({f"_bf__{m}": F.last(m, ignorenulls=True).over(desc) for m in spec.measures})
+        out = out.withColumns({f"_bf__{m}": F.last(m, ignorenulls=True).over(desc) for m in spec.filled})
     return out
 
 
@@ -124,7 +124,7 @@ def chunk_table(local: DataFrame, spec: FeatureSpec, history: int = 0) -> DataFr
     """
     key = spec.key
     aggs = [F.max(NROWS).alias(NROWS)]
-    for m in spec.measures:
+    for m in spec.filled:
         aggs += [F.max(f"_cl__{m}").alias(f"_last__{m}"), F.max(f"_cf__{m}").alias(f"_first__{m}")]
     t = local.groupBy(key, CHUNK).agg(*aggs)
 
@@ -133,7 +133,7 @@ def chunk_table(local: DataFrame, spec: FeatureSpec, history: int = 0) -> DataFr
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     after = Window.partitionBy(key).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     cols = {START: F.coalesce(F.sum(NROWS).over(before), F.lit(0)).cast("long")}
-    for m in spec.measures:
+    for m in spec.filled:
         cols[f"_carry__{m}"] = F.last(f"_last__{m}", ignorenulls=True).over(before)
         cols[f"_next__{m}"] = F.last(f"_first__{m}", ignorenulls=True).over(after)
         cols[f"_head__{m}"] = F.first(f"_first__{m}", ignorenulls=True).over(whole)
@@ -143,7 +143,7 @@ def chunk_table(local: DataFrame, spec: FeatureSpec, history: int = 0) -> DataFr
         t = t.withColumn("_targets", nxt.over(w.rowsBetween(1, history)))
         end = F.col(START) + F.col(NROWS)
         t = t.withColumn("_targets", F.filter("_targets", lambda x: x["s"] - end < F.lit(history)))
-    drop = [f"_{p}__{m}" for p in ("last", "first") for m in spec.measures] + [NROWS]
+    drop = [f"_{p}__{m}" for p in ("last", "first") for m in spec.filled] + [NROWS]
     return t.drop(*drop)
 
 
@@ -163,7 +163,7 @@ def _attach_carries(local: DataFrame, table: DataFrame, spec: FeatureSpec) -> Da
 def _no_carries(local: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Every machine is one chunk: nothing crosses a border."""
     cols = {START: F.lit(0).cast("long")}
-    for m in spec.measures:
+    for m in spec.filled:
         cols[f"_carry__{m}"] = F.lit(None).cast("double")
         cols[f"_next__{m}"] = F.lit(None).cast("double")
         cols[f"_head__{m}"] = F.col(f"_cf__{m}")
@@ -189,14 +189,14 @@ def _prepared(valid: DataFrame, spec: FeatureSpec, history: int = 0, backward: b
 def forward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Each measure: own value, else the machine's last earlier known value."""
     joined, _ = _prepared(valid, spec)
-    filled = {m: F.coalesce(F.col(m), F.col(f"_ff__{m}"), F.col(f"_carry__{m}")) for m in spec.measures}
+    filled = {m: F.coalesce(F.col(m), F.col(f"_ff__{m}"), F.col(f"_carry__{m}")) for m in spec.filled}
     return joined.withColumns(filled).select(*valid.columns)
 
 
 def backward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Each measure: own value, else the machine's next later known value."""
     joined, _ = _prepared(valid, spec, backward=True)
-    filled = {m: F.coalesce(F.col(m), F.col(f"_bf__{m}"), F.col(f"_next__{m}")) for m in spec.measures}
+    filled = {m: F.coalesce(F.col(m), F.col(f"_bf__{m}"), F.col(f"_next__{m}")) for m in spec.filled}
     return joined.withColumns(filled).select(*valid.columns)
 
 
@@ -239,7 +239,7 @@ def series_features(valid: DataFrame, spec: FeatureSpec, with_derived: bool = Tr
     joined, table = _prepared(valid, spec, hist, materialize_fn=materialize_fn)
     fills = {
         _pre(m): F.coalesce(F.col(m), F.col(f"_ff__{m}"), F.col(f"_carry__{m}"), F.col(f"_head__{m}"))
-        for m in spec.measures
+        for m in spec.filled
     }
     base = joined.withColumns(fills).withColumn(POS, (F.col(START) + F.col(RN)).cast("long"))
     if with_derived:
@@ -252,15 +252,15 @@ def series_features(valid: DataFrame, spec: FeatureSpec, with_derived: bool = Tr
     if with_derived and table is not None:
         base = _patch_chunk_heads(base, table, spec)
 
-    means = base.agg(*[F.avg(_pre(m)).alias(f"_mean__{m}") for m in spec.measures])
+    means = base.agg(*[F.avg(_pre(m)).alias(f"_mean__{m}") for m in spec.filled])
     # a global aggregate has exactly one row
     out = base.crossJoin(F.broadcast(means))
     cols: dict[str, Column] = {}
-    for m in spec.measures:
+    for m in spec.filled:
         mean = F.col(f"_mean__{m}")
         pre = F.col(_pre(m))
         cols[m] = F.coalesce(pre, mean)
-        if not with_derived:
+        if not with_derived or m in spec.numbers:
             continue
 
         def r(stat: str, m: str = m) -> Column:

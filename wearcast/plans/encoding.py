@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from wearcast.spec import FeatureSpec
 
 SCALED_PREFIX = "_z__"
-MACHINE_INDEX = "_machine_index"
-MACHINE_VECTOR = "_machine_vec"
+INDEX_PREFIX = "_index__"
+VECTOR_PREFIX = "_hot__"
 
 
 def scaler_statistics(train: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -59,12 +59,12 @@ def scaler_stage(stats: DataFrame, spec: FeatureSpec) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
-def machine_encoders(spec: FeatureSpec) -> list:
-    """Unfitted machine indexer and one-hot encoder (K columns, unseen all zeros)."""
-    indexer = StringIndexer(inputCol=spec.key, outputCol=MACHINE_INDEX, stringOrderType="alphabetAsc",
-                            handleInvalid="keep")
-    # the extra index of unseen machines is the dropped last category
-    encoder = OneHotEncoder(inputCols=[MACHINE_INDEX], outputCols=[MACHINE_VECTOR], dropLast=True,
+def text_encoders(texts: list[str]) -> list:
+    """Unfitted indexer and one-hot encoder of text features (a position per value, unseen and missing all zeros)."""
+    indexes = [f"{INDEX_PREFIX}{c}" for c in texts]
+    indexer = StringIndexer(inputCols=texts, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep")
+    # the extra index of unseen values is the dropped last category
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=[f"{VECTOR_PREFIX}{c}" for c in texts], dropLast=True,
                             handleInvalid="error")
     return [indexer, encoder]
 

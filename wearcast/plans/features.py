@@ -17,12 +17,12 @@ from wearcast.spec import CALENDAR, FeatureSpec
 
 
 def _input_columns(spec: FeatureSpec) -> list[str]:
-    return [*spec.row_id, spec.ts, spec.key, *spec.measures, spec.label]
+    return [*spec.row_id, spec.ts, spec.key, *spec.filled, *spec.texts, spec.label]
 
 
 def feature_table_columns(spec: FeatureSpec) -> list[str]:
     """Output columns of the feature table, in order."""
-    return [*spec.row_id, spec.ts, spec.key, *spec.measures, *CALENDAR, *spec.derived_columns(), spec.label]
+    return [*spec.row_id, spec.ts, spec.key, *spec.filled, *spec.texts, *CALENDAR, *spec.derived_columns(), spec.label]
 
 
 def complete_condition(spec: FeatureSpec) -> tuple[Column, Column]:

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import metrics, ordering, series
-from wearcast.plans import encoding, evaluation, features, scoring, splits, training
+from wearcast.plans import encoding, evaluation, features, history, scoring, splits, training
 from wearcast.session import fresh_path, materialize, work_path
 from wearcast.sources import requests as req
 from wearcast.sources.csv_exports import parse_exports
+from wearcast.sources.open_feed import read_open_feed
 from wearcast.sources.readings import read_table, valid_readings
 from wearcast.spec import CSV_SPEC, READINGS_SPEC, FeatureSpec
 
@@ -107,20 +108,25 @@ def _model_path(spark: SparkSession, folder: str, method: str, csv: bool, spec:
     return work_path(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:20])
 
 
+def _fit_and_evaluate(spark: SparkSession, split: DataFrame, spec: FeatureSpec, path: str) -> DataFrame:
+    """Fit on the training rows, save the model at ``path`` and measure it on the test rows."""
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    model = training.fit_pipeline(train, spec)
+    training.save_model(model, spec, path)
+    scored = materialize(training.score(model, test), "scored")
+    width = len(spec.numeric_features()) + sum(training.text_widths(model).values())
+    counts = train.agg(F.count(F.lit(1)).cast("bigint").alias("n_train"), F.lit(width).alias("n_features"))
+    return counts.crossJoin(training.evaluate(scored, spec))
+
+
 def _train(spark: SparkSession, folder: str, method: str, csv: bool = False) -> tuple[DataFrame, str]:
     """Train on one split, save the model, and return the metrics row and model path."""
     spec = CSV_SPEC if csv else READINGS_SPEC
     source = csv_readings(spark, folder) if csv else readings(spark, folder)
     training.check_measures_present(valid_readings(source, spec), spec)
     split = split_table(spark, folder, method, spec, csv)
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-    model = training.fit_pipeline(train, spec)
     path = _model_path(spark, folder, method, csv, spec)
-    training.save_model(model, spec, path)
-    scored = materialize(training.score(model, test), "scored")
-    counts = train.agg(F.count(F.lit(1)).cast("bigint").alias("n_train"))
-    out = counts.crossJoin(training.evaluate(scored, spec))
+    out = _fit_and_evaluate(spark, split, spec, path).drop("n_features")
     if method == splits.POSITIONAL:
         unseen = splits.unseen_machine_rows(split, spec).select("n_test_unseen")
         out = out.crossJoin(unseen)
@@ -139,11 +145,15 @@ def trained_model(spark: SparkSession, folder: str, method: str = splits.CHRONOL
 
 
 def model_path(spark: SparkSession, folder: str) -> str:
-    """Path of the chronological-split model of this folder, training it when missing."""
-    trained_model(spark, folder)
+    """Path of the model that :func:`train_and_evaluate` saves for this folder."""
     return _model_path(spark, folder, splits.CHRONOLOGICAL, False, READINGS_SPEC)
 
 
+def saved_model(spark: SparkSession, folder: str):
+    """The model that :func:`train_and_evaluate` saved; an error if there is none or it can't be read."""
+    return training.load_model(spark, model_path(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # features and fills
 # ---------------------------------------------------------------------------
@@ -314,6 +324,24 @@ def train_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def open_feed_feature_table(spark: SparkSession, csv_folder: str, timestamp_format: str | None = None) -> tuple[DataFrame, FeatureSpec]:
+    """The feature table of a folder of CSV files with columns of their own, in the feed's column order, and its spec."""
+    feed, spec = read_open_feed(spark, csv_folder, READINGS_SPEC, timestamp_format)
+    table = features.build_feature_table(feed, spec, materialize)
+    own = [c for c in feed.columns if c in (*spec.filled, *spec.texts)]
+    derived = table.columns[len(spec.row_id) + 2 + len(own):]
+    return materialize(table.select(*spec.row_id, spec.ts, spec.key, *own, *derived), "open-features"), spec
+
+
+def train_open_feed(spark: SparkSession, csv_folder: str, timestamp_format: str | None = None, model_path: str | None = None,
+                    forest: dict | None = None) -> DataFrame:
+    """Train and evaluate the forest on such a feed; save it with the feed's own feature list, replacing an earlier one."""
+    table, spec = open_feed_feature_table(spark, csv_folder, timestamp_format)
+    spec = spec.with_(forest=forest or spec.forest)
+    return _fit_and_evaluate(spark, splits.with_split(table, spec), spec, model_path or work_path(spark, "models", "open-feed")).select(
+        "n_train", "n_test", "n_features", "prevalence", "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
 # ---------------------------------------------------------------------------
 # training and hold-out evaluation
 # ---------------------------------------------------------------------------
@@ -346,8 +374,8 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleet_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Every machine's failure risk at its latest reading, ranked; equal risks share a rank."""
-    model, spec = trained_model(spark, folder)
+    """Every machine's failure risk at its latest reading, ranked by the saved model; equal risks share a rank."""
+    model, spec = saved_model(spark, folder)
     scored = materialize(training.score(model, features.latest_rows(readings(spark, folder), spec, materialize)), "fleet")
     scored = scored.withColumn("_order", -F.col("probability_failure"))
     ranks = ordering.prefix_offsets(scored.groupBy("_order").count(), ["_order"])
@@ -396,8 +424,23 @@ def request_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Score the request table with the saved model and write the results to an output folder."""
-    model, spec = training.load_model(spark, model_path(spark, folder))
-    results = scoring.score_requests(_requests(spark, folder), model, spec)
-    out = work_path(spark, "results", "score_request_batch", os.urandom(8).hex())
+    model, spec = saved_model(spark, folder)
+    return _written(spark, scoring.score_requests(_requests(spark, folder), model, spec), "score_request_batch")
+
+
+def _written(spark: SparkSession, results: DataFrame, name: str) -> DataFrame:
+    out = work_path(spark, "results", name, os.urandom(8).hex())
     scoring.write_results(results, out)
     return spark.read.parquet(out)
+
+
+def request_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model inputs of each accepted request, with the history that its machine had at that time."""
+    return history.request_history_features(_requests(spark, folder), readings(spark, folder), READINGS_SPEC)
+
+
+def score_requests_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the request table on real history with the saved model and write the results to an output folder."""
+    model, spec = saved_model(spark, folder)
+    results = history.score_requests_with_history(_requests(spark, folder), readings(spark, folder), model, spec)
+    return _written(spark, results, "score_requests_with_history")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ class ModelUnavailable(RuntimeError):
 
 def check_measures_present(valid: DataFrame, spec: FeatureSpec) -> None:
     """Fail, naming it, when a measure has no value in any row."""
-    counts = valid.agg(*[F.count(m).alias(m) for m in spec.measures]).first()
-    empty = [m for m in spec.measures if counts[m] == 0]
+    counts = valid.agg(*[F.count(m).alias(m) for m in spec.filled]).first()
+    empty = [m for m in spec.filled if counts[m] == 0]
     if empty:
         raise ValueError(f"measure(s) without any value: {', '.join(empty)}")
 
@@ -48,18 +49,22 @@ def fit_pipeline(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
     stage = encoding.scaler_stage(encoding.scaler_statistics(train, spec), spec)
     weighted = train.join(F.broadcast(weights.select(spec.label, F.col("weight").alias(WEIGHT))), spec.label)
     weighted = weighted.withColumn(LABEL, F.col(spec.label).cast("double"))
+    values = train.agg(*[F.count(c).alias(c) for c in spec.text_features()]).first()
+    texts = [c for c in spec.text_features() if values[c]]  # a column without any value takes no position
+    encoders = Pipeline(stages=encoding.text_encoders(texts)).fit(train).stages  # over all rows, also where the forest sees fewer
     share = spec.fit_rows / sum(counts.values())
     if share < 1:
         weighted = weighted.filter(F.pmod(F.xxhash64(*spec.row_id), F.lit(2**32)) < int(share * 2**32))
     assembler = VectorAssembler(
-        inputCols=[f"{encoding.SCALED_PREFIX}{c}" for c in spec.numeric_features()] + [encoding.MACHINE_VECTOR],
+        inputCols=[f"{encoding.SCALED_PREFIX}{c}" for c in spec.numeric_features()]
+        + [f"{encoding.VECTOR_PREFIX}{c}" for c in texts],
         outputCol=FEATURES, handleInvalid="error",
     )
     forest = RandomForestClassifier(
         featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, impurity="gini", bootstrap=True,
         cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024, **spec.forest,
     )
-    stages = [stage, *encoding.machine_encoders(spec), assembler, forest]
+    stages = [stage, *encoders, assembler, forest]
     return Pipeline(stages=stages).fit(weighted)
 
 
@@ -72,11 +77,20 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
                       F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
 
 
+def text_widths(model: PipelineModel) -> dict[str, int]:
+    """How many positions of the input vector each text feature takes."""
+    (indexer,) = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    return {c: len(labels) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray, strict=True)}
+
+
 def feature_importance(model: PipelineModel, spec: FeatureSpec) -> DataFrame:
-    """Each model input's share of the impurity decrease; all machine positions count as the one machine column."""
+    """Each model input's share of the impurity decrease; all positions of a text column count as the one column."""
     shares = model.stages[-1].featureImportances.toArray()
-    numeric = spec.numeric_features()
-    rows = [(spec.key, float(shares[len(numeric):].sum())), *zip(numeric, shares[:len(numeric)].tolist(), strict=True)]
+    widths = text_widths(model)
+    ends = np.cumsum([1] * len(spec.numeric_features()) + [widths.get(c, 0) for c in spec.text_features()]).tolist()
+    names = spec.numeric_features() + spec.text_features()
+    sums = {name: float(shares[start:end].sum()) for name, start, end in zip(names, [0, *ends], ends, strict=False)}
+    rows = [(name, sums[name]) for name in spec.feature_columns()]
     return SparkSession.getActiveSession().createDataFrame(rows, "feature string, importance double")
 
 

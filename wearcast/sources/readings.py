@@ -26,7 +26,7 @@ def valid_readings(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     NULL. Machine ids are kept exactly as sent (case and spaces matter).
     """
     out = df.filter(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull())
-    return out.withColumns({m: nan_to_null(F.col(m).cast("double")) for m in spec.measures})
+    return out.withColumns({m: nan_to_null(F.col(m).cast("double")) for m in spec.filled})
 
 
 def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

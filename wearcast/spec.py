@@ -24,6 +24,8 @@ class FeatureSpec:
     ``row_id`` lists the columns that identify a row; after ``ts`` they also
     break ties in each machine's order, so the order is total.
     ``chunk_rows`` bounds the rows one window task handles for one machine.
+    ``numbers`` and ``texts`` are further columns of a feed: numbers are filled like the
+    measures but get no history features, texts are used as they are.
     ``fit_rows`` is about how many training rows the forest learns from at most;
     which ones depends only on their ids.
     """
@@ -33,6 +35,8 @@ class FeatureSpec:
     row_id: tuple[str, ...] = ("reading_id",)
     label: str = "failure_event_occurred"
     measures: tuple[str, ...] = MEASURES
+    numbers: tuple[str, ...] = ()
+    texts: tuple[str, ...] = ()
     window: int = 10
     lags: tuple[int, ...] = (1, 3, 5)
     chunk_rows: int = 500_000
@@ -54,6 +58,11 @@ class FeatureSpec:
         """Rows before the current one that any rolling or lag value reads."""
         return max(self.window - 1, max(self.lags) if self.lags else 0)
 
+    @property
+    def filled(self) -> tuple[str, ...]:
+        """Numeric columns whose gaps are filled."""
+        return (*self.measures, *self.numbers)
+
     def roll_columns(self) -> list[str]:
         return [f"{m}_roll_{s}" for m in self.measures for s in ROLL_STATS]
 
@@ -65,11 +74,15 @@ class FeatureSpec:
 
     def numeric_features(self) -> list[str]:
         """Numeric model inputs in training order (43 with the defaults)."""
-        return [*self.measures, *CALENDAR, *self.roll_columns(), *self.lag_columns()]
+        return [*self.filled, *CALENDAR, *self.roll_columns(), *self.lag_columns()]
 
     def feature_columns(self) -> list[str]:
-        """All model inputs in training order: the key, then the numeric ones."""
-        return [self.key, *self.numeric_features()]
+        """All model inputs in training order: the key, the numeric ones, then further texts."""
+        return [self.key, *self.numeric_features(), *self.texts]
+
+    def text_features(self) -> list[str]:
+        """Model inputs that are one-hot encoded."""
+        return [self.key, *self.texts]
 
     # ---- persistence -----------------------------------------------------
     def to_json(self) -> str:
@@ -81,14 +94,14 @@ class FeatureSpec:
     def from_json(cls, text: str) -> "FeatureSpec":
         d = json.loads(text)
         d.pop("feature_columns", None)
-        for k in ("row_id", "measures", "lags"):
+        for k in ("row_id", "measures", "numbers", "texts", "lags"):
             d[k] = tuple(d[k])
         return cls(**d)
 
     def with_(self, **changes) -> "FeatureSpec":
         d = asdict(self)
         d.update(changes)
-        for k in ("row_id", "measures", "lags"):
+        for k in ("row_id", "measures", "numbers", "texts", "lags"):
             d[k] = tuple(d[k])
         return FeatureSpec(**d)
 

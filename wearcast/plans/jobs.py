@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import metrics, ordering, series
-from wearcast.plans import encoding, evaluation, features, history, scoring, splits, training
+from wearcast.plans import encoding, evaluation, features, history, profiles, scoring, splits, training
 from wearcast.session import fresh_path, materialize, work_path
 from wearcast.sources import requests as req
 from wearcast.sources.csv_exports import parse_exports
@@ -205,6 +205,14 @@ def null_profile_after_fill(spark: SparkSession, folder: str) -> DataFrame:
     return features.null_profile_after_fill(readings(spark, folder), READINGS_SPEC, materialize)
 
 
+def measure_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.measure_profile_by_label(readings(spark, folder), READINGS_SPEC)
+
+
+def reporting_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.reporting_intervals(readings(spark, folder), READINGS_SPEC)
+
+
 def machine_time_order(spark: SparkSession, folder: str) -> DataFrame:
     spec = READINGS_SPEC
     valid = valid_readings(readings(spark, folder).select(*spec.row_id, spec.ts, spec.key), spec.with_(measures=()))

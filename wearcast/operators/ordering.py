@@ -8,11 +8,15 @@ small. Everything else is a filter against the key found that way.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from wearcast.session import materialize
 
 # Rows one task may rank at the end of a selection.
 SELECT_TASK_ROWS = 1_000_000
@@ -25,44 +29,64 @@ def _ts_literal(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _micros_between(start, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _ts_literal(start), end)
+def _distance(low, column: str) -> Column:
+    """How far a time (in microseconds) or an integer lies above ``low``."""
+    if hasattr(low, "isoformat"):
+        return F.timestamp_diff("MICROSECOND", _ts_literal(low), F.col(column))
+    return F.col(column) - F.lit(low)
+
+
+def _bucket_of(rows: DataFrame, k: int, bucket: Column) -> tuple[DataFrame, int, int, object]:
+    """The rows of the bucket that holds the k-th row, its rank in there, their number, and the bucket."""
+    for value, size in sorted(map(tuple, rows.groupBy(bucket.alias("b")).count().collect())):
+        if size >= k:
+            break
+        k -= size
+    return rows.filter(bucket == F.lit(value)), k, size, value
+
+
+def _narrow_text(rows: DataFrame, k: int, n: int, column: str) -> tuple[DataFrame, int, int]:
+    """Search character by character; a text that has ended is its own bucket."""
+    known = ""
+    while n > SELECT_TASK_ROWS:
+        rows, k, n, start = _bucket_of(rows, k, F.substring(column, 1, len(known) + 1))
+        if start == known:
+            break
+        known = start
+    return rows, k, n
+
+
+def _narrow_number(rows: DataFrame, k: int, n: int, column: str) -> tuple[DataFrame, int, int]:
+    """Search the range of a time or an integer in up to ``SELECT_BUCKETS`` equal parts."""
+    while n > SELECT_TASK_ROWS:
+        low, high = rows.agg(F.min(column), F.max(column)).first()
+        if low == high:
+            break
+        span = (high - low) // dt.timedelta(microseconds=1) if isinstance(low, dt.datetime) else high - low
+        width = span // SELECT_BUCKETS + 1
+        rows, k, n, _ = _bucket_of(rows, k, F.floor(_distance(low, column) / F.lit(width)).cast("long"))
+    return rows, k, n
 
 
 def kth_by_time(df: DataFrame, k: int, ts: str, ties: list[str], n: int | None = None) -> tuple:
     """Order key ``(ts, *ties)`` of the k-th row (1-based) of ``df`` in that order.
 
-    The timestamp range is cut into buckets; bucket counts locate the bucket
-    holding the k-th row, and the search narrows into it until it holds at
-    most ``SELECT_TASK_ROWS`` rows (or a single microsecond), which are then
-    ranked in one task. Each step collects at most ``SELECT_BUCKETS`` counts.
+    The times are cut into buckets; bucket counts locate the one that holds the k-th row, and
+    the search goes on in there, first by time and then by each of ``ties``, until at most
+    ``SELECT_TASK_ROWS`` rows are left. These are ranked in one task. More than that are only
+    ranked where they agree in all columns.
     """
-    if n is None:
-        n = df.count()
+    n = df.count() if n is None else n
     if not 1 <= k <= n:
         raise ValueError(f"k={k} outside 1..{n}")
-    lo, hi = df.agg(F.min(ts), F.max(ts)).first()
-    cur, remaining = df, n
-    first_step = True
-    while first_step or (remaining > SELECT_TASK_ROWS and lo != hi):
-        first_step = False
-        span = int((hi - lo).total_seconds() * 1_000_000) + 1
-        width = max(1, math.ceil(span / SELECT_BUCKETS))
-        bucket = F.floor(_micros_between(lo, F.col(ts)) / F.lit(width)).cast("long")
-        counts = sorted(cur.groupBy(bucket.alias("b")).count().collect())
-        before = 0
-        for b, c in counts:
-            if before + c >= k:
-                break
-            before += c
-        k -= before
-        remaining = c
-        cur = cur.filter(bucket == F.lit(b))
-        lo2, hi2 = cur.agg(F.min(ts), F.max(ts)).first()
-        lo, hi = lo2, hi2
-    w = Window.orderBy(F.col(ts), *[F.col(c) for c in ties])
-    row = cur.select(ts, *ties).withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == k).first()
-    return tuple(row[c] for c in [ts, *ties])
+    rows = df.select(ts, *ties)
+    for column in (ts, *ties):
+        narrow = _narrow_text if isinstance(df.schema[column].dataType, StringType) else _narrow_number
+        rows, k, n = narrow(rows, k, n, column)
+    if n > SELECT_TASK_ROWS:
+        return tuple(rows.first())
+    rank = F.row_number().over(Window.orderBy(ts, *ties))
+    return tuple(rows.withColumn("_rank", rank).filter(F.col("_rank") == k).drop("_rank").first())
 
 
 def first_share(fraction: float, n: int) -> int:
@@ -86,15 +110,19 @@ def literal_struct(values: tuple, like: DataFrame, cols: list[str]) -> Column:
 def prefix_offsets(counts: DataFrame, order: list[str], count_col: str = "count") -> DataFrame:
     """Add ``_offset``: the total of ``count_col`` over all earlier rows.
 
-    Meant for small count tables (one row per machine or bucket); the running
-    sum runs in one task over that table, never over the data.
+    The rows are spread over ranges of ``order``. Each range is summed on its own, on top of the
+    totals of the ranges before it; only these totals, one per range, meet in one task.
     """
-    w = Window.orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn("_offset", F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
+    ranged = counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")  # the ranges are drawn from a sample, so they must not be drawn again
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(count_col).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offset = (F.col("_start") + F.coalesce(F.sum(count_col).over(inside), F.lit(0))).cast("long")
+    return ranged.join(F.broadcast(totals), "_range").withColumn("_offset", offset).drop("_range", "_start")
 
 
-def global_positions(df: DataFrame, key: str, machine_row: str = "machine_row",
-                     broadcast_rows: int = 200_000) -> DataFrame:
+def global_positions(df: DataFrame, key: str, machine_row: str = "machine_row") -> DataFrame:
     """``position``: rank over the whole table in (key, per-machine order).
 
     ``machine_row`` must already rank rows inside each machine. Machine
@@ -102,9 +130,7 @@ def global_positions(df: DataFrame, key: str, machine_row: str = "machine_row",
     """
     counts = df.groupBy(key).count()
     offsets = prefix_offsets(counts, [key]).select(key, "_offset")
-    n_machines = counts.count()
-    side = F.broadcast(offsets) if n_machines <= broadcast_rows else offsets
-    out = df.join(side, key)
+    out = df.join(offsets, key)
     return out.withColumn("position", (F.col("_offset") + F.col(machine_row)).cast("long")).drop("_offset")
 
 

@@ -186,16 +186,16 @@ def _prepared(valid: DataFrame, spec: FeatureSpec, history: int = 0, backward: b
 # ---------------------------------------------------------------------------
 # fills
 # ---------------------------------------------------------------------------
-def forward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
+def forward_fill(valid: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
     """Each measure: own value, else the machine's last earlier known value."""
-    joined, _ = _prepared(valid, spec)
+    joined, _ = _prepared(valid, spec, materialize_fn=materialize_fn)
     filled = {m: F.coalesce(F.col(m), F.col(f"_ff__{m}"), F.col(f"_carry__{m}")) for m in spec.filled}
     return joined.withColumns(filled).select(*valid.columns)
 
 
-def backward_fill(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
+def backward_fill(valid: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
     """Each measure: own value, else the machine's next later known value."""
-    joined, _ = _prepared(valid, spec, backward=True)
+    joined, _ = _prepared(valid, spec, backward=True, materialize_fn=materialize_fn)
     filled = {m: F.coalesce(F.col(m), F.col(f"_bf__{m}"), F.col(f"_next__{m}")) for m in spec.filled}
     return joined.withColumns(filled).select(*valid.columns)
 
@@ -308,8 +308,8 @@ def _patch_chunk_heads(base: DataFrame, table: DataFrame, spec: FeatureSpec) ->
     return base.filter(~needs).unionByName(patched)
 
 
-def machine_positions(valid: DataFrame, spec: FeatureSpec) -> DataFrame:
+def machine_positions(valid: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
     """``machine_row``: 1-based rank of each row in its machine's order."""
-    joined, _ = _prepared(valid, spec)
+    joined, _ = _prepared(valid, spec, materialize_fn=materialize_fn)
     pos = (F.col(START) + F.col(RN)).cast("long")
     return joined.withColumn(POS, pos).select(*valid.columns, POS)

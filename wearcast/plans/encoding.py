@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.operators.ordering import prefix_offsets
+from wearcast.session import materialize
 from wearcast.spec import FeatureSpec
 
 SCALED_PREFIX = "_z__"
@@ -78,21 +80,17 @@ def scaled_features(features: DataFrame, stage: Transformer, spec: FeatureSpec)
 def training_machines(train: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Distinct training machines numbered from 0 in binary string order.
 
-    One row per machine: the running count is taken over the small distinct
-    table, never over the rows.
+    One row per machine: the running count is taken over the distinct table, never over the rows.
     """
-    distinct = train.select(spec.key).distinct()
-    w = Window.orderBy(spec.key)
-    return distinct.withColumn("hot_index", (F.row_number().over(w) - 1).cast("int"))
+    distinct = train.select(spec.key).distinct().withColumn("count", F.lit(1))
+    return prefix_offsets(distinct, [spec.key]).select(spec.key, F.col("_offset").cast("int").alias("hot_index"))
 
 
-def machine_one_hot_index(features: DataFrame, train: DataFrame, spec: FeatureSpec,
-                          broadcast_rows: int = 200_000) -> DataFrame:
+def machine_one_hot_index(features: DataFrame, train: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Hot position of each feature row's machine, and the width K."""
-    machines = training_machines(train, spec)
+    machines = materialize(training_machines(train, spec), "machines")
     k = machines.count()
-    side = F.broadcast(machines) if k <= broadcast_rows else machines
-    out = features.select(*spec.row_id, spec.key).join(side, spec.key, "left")
+    out = features.select(*spec.row_id, spec.key).join(machines, spec.key, "left")
     return out.select(*spec.row_id, spec.key, "hot_index", F.lit(k).cast("int").alias("width"))
 
 

@@ -88,14 +88,14 @@ def calendar_features(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     return rows.select(*spec.row_id, *calendar_columns(F.col(spec.ts)).values()).toDF(*spec.row_id, *CALENDAR)
 
 
-def forward_fill(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
+def forward_fill(readings: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
     valid = valid_readings(readings.select(*spec.row_id, spec.ts, spec.key, *spec.measures), spec)
-    return series.forward_fill(valid, spec).select(*spec.row_id, *spec.measures)
+    return series.forward_fill(valid, spec, materialize_fn).select(*spec.row_id, *spec.measures)
 
 
-def backward_fill(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
+def backward_fill(readings: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
     valid = valid_readings(readings.select(*spec.row_id, spec.ts, spec.key, *spec.measures), spec)
-    return series.backward_fill(valid, spec).select(*spec.row_id, *spec.measures)
+    return series.backward_fill(valid, spec, materialize_fn).select(*spec.row_id, *spec.measures)
 
 
 def gap_fill(readings: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
@@ -105,14 +105,14 @@ def gap_fill(readings: DataFrame, spec: FeatureSpec, materialize_fn=None) -> Dat
     return out.select(*spec.row_id, spec.key, spec.ts, *spec.measures, spec.label)
 
 
-def fallback_means(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
+def fallback_means(readings: DataFrame, spec: FeatureSpec, materialize_fn=None) -> DataFrame:
     """Per measure: the mean after forward and backward fill, and the rows it fills.
 
     Rows still missing after both fills are exactly the rows of machines that
     never report the measure, so their count comes from per-machine totals.
     """
     valid = valid_readings(readings.select(*_input_columns(spec)), spec)
-    filled = series.forward_fill(valid, spec)
+    filled = series.forward_fill(valid, spec, materialize_fn)
     # after the forward fill only a machine's leading gap is left; the backward
     # fill gives it the machine's first known value
     per_machine = filled.groupBy(spec.key).agg(

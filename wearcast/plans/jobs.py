@@ -182,11 +182,11 @@ def lag_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    return features.forward_fill(readings(spark, folder), READINGS_SPEC)
+    return features.forward_fill(readings(spark, folder), READINGS_SPEC, materialize)
 
 
 def backward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    return features.backward_fill(readings(spark, folder), READINGS_SPEC)
+    return features.backward_fill(readings(spark, folder), READINGS_SPEC, materialize)
 
 
 def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +194,7 @@ def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fallback_means(spark: SparkSession, folder: str) -> DataFrame:
-    return features.fallback_means(readings(spark, folder), READINGS_SPEC)
+    return features.fallback_means(readings(spark, folder), READINGS_SPEC, materialize)
 
 
 def null_profile_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def reporting_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def machine_time_order(spark: SparkSession, folder: str) -> DataFrame:
     spec = READINGS_SPEC
     valid = valid_readings(readings(spark, folder).select(*spec.row_id, spec.ts, spec.key), spec.with_(measures=()))
-    ranked = series.machine_positions(valid, spec.with_(measures=()))
+    ranked = series.machine_positions(valid, spec.with_(measures=()), materialize)
     out = ordering.global_positions(ranked, spec.key)
     return out.select(*spec.row_id, spec.key, spec.ts, "position", "machine_row")
 

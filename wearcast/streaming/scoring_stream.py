@@ -34,6 +34,11 @@ def _sink(results: DataFrame, output: str, checkpoint: str, name: str) -> Stream
             .queryName(name).trigger(availableNow=True).start())
 
 
+def earlier_results(spark: SparkSession, output: str, days: list, batch_id: int) -> DataFrame:
+    """What other micro-batches wrote for these receipt days; no other day's files are read."""
+    return spark.read.schema(RESULT_SCHEMA).parquet(output).filter(F.col("received_on").isin(days) & (F.col("batch") != batch_id))
+
+
 def start_request_stream(spark: SparkSession, source: str, schema: StructType, model_path: str,
                          output: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Score request files landing in ``source``; append results to ``output``.
@@ -47,8 +52,10 @@ def start_request_stream(spark: SparkSession, source: str, schema: StructType, m
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = batch.sparkSession.read.schema(RESULT_SCHEMA).parquet(output).filter(F.col("batch") != batch_id)
-        new = (batch.withColumn("received_on", F.to_date("received_at")).dropDuplicates(["request_id"])
+        batch = batch.withColumn("received_on", F.to_date("received_at"))
+        days = [r[0] for r in batch.select("received_on").distinct().collect()]  # few, as requests arrive soon
+        done = earlier_results(batch.sparkSession, output, days, batch_id)
+        new = (batch.dropDuplicates(["request_id"])
                .join(done.select("received_on", "request_id"), ["received_on", "request_id"], "left_anti"))
         (scoring.score_request_rows(new, model, spec, keep=("received_on",)).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_on", "batch").parquet(output))

@@ -210,6 +210,8 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     ``least`` bytes or more, and no other.
     """
     found = materialize(_find_anchors(docs, least), "anchors")
+    repeated = found.groupBy("seed").count().filter("count > 1").select("seed")
+    found = materialize(found.join(repeated, "seed", "left_semi"), "repeated-anchors")
     classes = materialize(found.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first")), "classes")
     reach = least - seed_size(least)
     copied = found.join(classes.filter("copies > 1").select("seed", "whole"), ["seed", "whole"])

@@ -168,30 +168,34 @@ def document_pairs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     return pairs.groupBy("doc_id", "first_id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_words).drop("n")
 
 
-def shortened_texts(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``text`` and ``cut_lines`` of the documents that repeat passages of earlier ones."""
+def repeated_words(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id`` and ``cuts``, arrays of the words that earlier documents have as well."""
     pairs = materialize(document_pairs(docs, least_words), "pairs")
-    texts = docs.select("doc_id", "text").join(pairs.select("doc_id").union(pairs.select("first_id")).distinct(), "doc_id", "left_semi")
-    texts = materialize(texts.dropDuplicates(["doc_id"]), "texts")
-    aligned = texts.join(pairs, "doc_id").join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
+    # both sides are the same table under two names, so Spark shuffles it once
+    texts = docs.select("doc_id", "text")
+    aligned = (texts.alias("later").join(pairs.alias("pair"), F.col("later.doc_id") == F.col("pair.doc_id"))
+               .join(texts.alias("first"), F.col("pair.first_id") == F.col("first.doc_id"))
+               .select("later.doc_id", "later.text", F.col("first.text").alias("first_text")))
 
     def align(batches):
         for batch in batches:
             cuts = [np.flatnonzero(common_words(*pair, least_words)) for pair in zip(batch["text"], batch["first_text"], strict=True)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "cut": cuts})
 
-    def shorten(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, text, cuts in zip(batch["doc_id"], batch["text"], batch["cuts"], strict=True):
-                cut = np.zeros(len(text.encode().split()), bool)
-                cut[np.concatenate(list(cuts))] = True
-                rows.append((doc_id, *without_words(text, cut)))
-            yield pd.DataFrame(rows, columns=["doc_id", "text", "cut_lines"])
+    cuts = aligned.mapInPandas(align, "doc_id bigint, cut array<int>").filter(F.size("cut") > 0)
+    return cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
+
 
-    cuts = aligned.select("doc_id", "text", "first_text").mapInPandas(align, "doc_id bigint, cut array<int>").filter(F.size("cut") > 0)
-    cuts = cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
-    return texts.join(cuts, "doc_id").mapInPandas(shorten, "doc_id bigint, text string, cut_lines int").filter("cut_lines > 0")
+def _shorten(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, found in zip(texts, cuts, strict=True):
+        if found is None:
+            rows.append((None, 0))
+        else:
+            cut = np.zeros(len(text.encode().split()), bool)
+            cut[np.concatenate(list(found))] = True
+            rows.append(without_words(text, cut))
+    return pd.DataFrame(rows, columns=["text", "cut_lines"])
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -202,10 +206,14 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     within one document. Rows that repeat a ``doc_id`` must be equal. ``n_chars``, if there
     is such a column, follows the text.
     """
-    short = shortened_texts(docs, least_words).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), F.col("cut_lines").alias("_cut"))
-    joined = docs.join(short, F.col("doc_id") == F.col("_id"), "left")
-    joined = joined.withColumns({"text": F.coalesce("_text", "text"), "cut_lines": F.coalesce("_cut", F.lit(0))})
+    cuts = repeated_words(docs, least_words).select(F.col("doc_id").alias("_id"), F.col("cuts").alias("_cuts"))
+    joined = docs.join(cuts, F.col("doc_id") == F.col("_id"), "left")
+    shorten = F.pandas_udf(_shorten, "text string, cut_lines int")
+    # texts that lose nothing don't go to Python
+    joined = joined.withColumn("_short", shorten(F.when(F.col("_cuts").isNotNull(), F.col("text")), "_cuts"))
+    shorter = F.col("_short.cut_lines") > 0
+    joined = joined.withColumns({"text": F.when(shorter, F.col("_short.text")).otherwise(F.col("text")), "cut_lines": F.col("_short.cut_lines")})
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(length))
+        joined = joined.withColumn("n_chars", F.when(shorter, length).otherwise(F.col("n_chars")))
     return joined.select(*docs.columns, "cut_lines") if "cut_lines" not in docs.columns else joined.select(*docs.columns)

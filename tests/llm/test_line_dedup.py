@@ -1,6 +1,9 @@
+import random
+import time
+
 import numpy as np
 
-from wearcast.llm.line_dedup import longest_rising, remove_repeated_lines
+from wearcast.llm.line_dedup import Outline, common_words, longest_rising, remove_repeated_lines, rising_chains
 
 SCHEMA = "doc_id bigint, text string, n_chars bigint, first_id string"
 
@@ -59,3 +62,44 @@ def test_odd_rows(spark):
 def test_longest_rising():
     assert [[5, 1, 2, 9, 3, 4][k] for k in longest_rising([5, 1, 2, 9, 3, 4])] == [1, 2, 3, 4]
     assert longest_rising([]) == []
+
+
+def test_rising_chains():
+    assert [[[5, 1, 2, 9, 3, 4][k] for k in chain] for chain in rising_chains([5, 1, 2, 9, 3, 4])] == [[1, 2, 3, 4], [5, 9]]
+
+
+def test_common_words_around_passages_are_found(spark):
+    """Two documents share more than the many others that have most of it."""
+    common = passage("c", 49)
+    texts = [(k, f"{passage(f'own{k}x', 40)} {common} {passage(f'end{k}x', 40)}") for k in range(30)]
+    texts += [(k, f"start{k} a b {common} c stop{k}") for k in (40, 41)]
+    assert cleaned(spark, texts) == dict(texts) | {41: "start41 stop41"}
+
+
+def test_equals_a_comparison_of_all_pairs(spark):
+    """Documents of one line each, made up of pieces of a few texts."""
+    draw = random.Random(3)
+    sources = [passage(f"s{k}x", 300).split() for k in range(4)]
+    texts = {}
+    for k in range(60):
+        words = []
+        for j in range(draw.randrange(1, 5)):
+            source, start = draw.choice(sources), draw.randrange(250)
+            words += [*source[start:start + draw.randrange(20, 90)], f"own{k}x{j}"]
+        texts[k] = words
+    expected = {}
+    for k, words in texts.items():
+        earlier = {tuple(texts[j][m:m + 50]) for j in range(k) for m in range(len(texts[j]) - 49)}
+        gone = {m + n for m in range(len(words) - 49) if tuple(words[m:m + 50]) in earlier for n in range(50)}
+        expected[k] = " ".join(word for m, word in enumerate(words) if m not in gone)
+    assert sum(expected[k] != " ".join(words) for k, words in texts.items()) > 20
+    assert cleaned(spark, [(k, " ".join(words)) for k, words in texts.items()]) == expected
+
+
+def test_long_pairs_take_little_time():
+    lines = [passage(f"l{k}x", 20) for k in range(8000)]
+    rows = [f"row {k % 50} of table {k % 7} has {k % 11}" for k in range(20_000)]
+    start = time.process_time()
+    assert not common_words(Outline("\n".join(reversed(lines))), Outline("\n".join(lines))).any()
+    assert common_words(Outline("\n".join(rows[5:])), Outline("\n".join(rows))).all()
+    assert time.process_time() - start < 5

@@ -8,11 +8,15 @@ note, are left alone.
 1. Each document is known by its lines and by hashes of short word runs, chosen so that
    two documents with ``LEAST_WORDS`` equal words in a row have one in common.
 2. A later document is paired with the first document of each line or run it shares, and
-   with all others if few have it. Pairs whose shared lines have too few words are dropped.
-3. Each pair is aligned: long equal word runs are found wherever they start, and equal
-   lines are matched in their longest common order and grown word by word into the lines
-   beside them. What is left is aligned again, so moved and repeated blocks are found too.
-4. The later document loses the aligned words.
+   through rare lines with all others that have them. Pairs whose shared lines have too
+   few words are dropped.
+3. Each pair is aligned: equal word runs are found wherever they start, and equal lines
+   are matched in their longest common order and grown word by word into the lines beside
+   them. What is left is split into further chains of lines, so moved blocks are found too.
+4. A run that the first document has may stand in a passage that only others share. Such
+   passages are looked up whole, so the first document that has one is enough again, and
+   the new pairs are aligned as well.
+5. The later document loses the aligned words.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -31,26 +36,34 @@ from pyspark.sql import functions as F
 from wearcast.session import materialize
 
 LEAST_WORDS = 50
-#: A line or run that at most so many documents have pairs all of them.
+#: A line is rare, and pairs all documents that have it, if they are at most so many.
 FEW = 20
 #: Of a line that repeats only in part, fewer words than this stay: they may be equal by chance.
 LEAST_PART = 5
 _WORD = re.compile(r"\S+\s*", re.ASCII)
 
 
-def run_hashes(words: list[bytes], least_words: int = LEAST_WORDS) -> np.ndarray:
-    """Hashes of short word runs, at least one from any ``least_words`` words in a row."""
+def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    hashes = left * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + right
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def passage_hashes(words: list[bytes], least_words: int = LEAST_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """For every ``least_words`` words in a row the least hash of the short runs in them, and the hash of them all."""
     if len(words) < least_words:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes, size = np.fromiter(map(crc32, words), np.uint64, len(words)), 1
     while size * 4 <= least_words and size < 16:
-        hashes, size = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:], size * 2
-        hashes ^= hashes >> np.uint64(29)
+        hashes, size = _joined(hashes[:-size], hashes[size:], size), size * 2
+    whole, held = hashes, size
+    while held < least_words:
+        step = min(held, least_words - held)
+        whole, held = _joined(whole[:-step], whole[step:], held), held + step
     width, seen = least_words - size + 1, 1
-    while seen < width:  # the least hash of every ``width`` runs in a row
+    while seen < width:
         step = min(seen, width - seen)
         hashes, seen = np.minimum(hashes[:-step], hashes[step:]), seen + step
-    return np.unique(hashes).view(np.int64)
+    return hashes.view(np.int64), whole.view(np.int64)
 
 
 def longest_rising(values: list[int]) -> list[int]:
@@ -67,57 +80,59 @@ def longest_rising(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def _line_words(text: str) -> list[list[bytes]]:
-    return [line.split() for line in text.encode().split(b"\n")]
+def rising_chains(values: list[int]) -> list[list[int]]:
+    """Indices of ``values`` as strictly rising chains: a longest one, then the rest split in one pass."""
+    first = longest_rising(values)
+    chains, tops, used = [], [], set(first)
+    for k, value in enumerate(values):
+        if k not in used:  # tops fall from chain to chain; the first one below the value takes it
+            chain = bisect_left(tops, 1 - value)
+            tops[chain:chain + 1] = [-value]
+            if chain == len(chains):
+                chains.append([])
+            chains[chain].append(k)
+    return [first, *chains]
+
+
+class Outline:
+    """A text's words by line, and the hashes of its passages."""
+
+    def __init__(self, text: str, least_words: int = LEAST_WORDS) -> None:
+        self.lines = [tuple(line.split()) for line in text.encode().split(b"\n")]
+        self.words = [word for line in self.lines for word in line]
+        self.starts = np.cumsum([0, *map(len, self.lines)]).tolist()
+        self.runs, self.passages = passage_hashes(self.words, least_words)
 
 
-def common_words(later: str, first: str, least_words: int = LEAST_WORDS) -> np.ndarray:
+def common_words(later: Outline, first: Outline, least_words: int = LEAST_WORDS) -> np.ndarray:
     """Which words of the later text stand in passages that the first one has as well."""
-    here_lines, there_lines = _line_words(later), _line_words(first)
-    here, there = [w for line in here_lines for w in line], [w for line in there_lines for w in line]
-    cut = np.zeros(len(here), bool)
-
-    def block(k: int, m: int) -> tuple[int, int]:
-        start, end, shift = k, k, m - k
-        while start > 0 and start + shift > 0 and here[start - 1] == there[start + shift - 1]:
-            start -= 1
-        while end < len(here) and end + shift < len(there) and here[end] == there[end + shift]:
-            end += 1
-        return start, end
-
-    step = (least_words + 1) // 2
-    places = defaultdict(list)
-    for m in range(0, len(there) - step + 1, step):
-        places[tuple(there[m:m + step])].append(m)
-    k = 0
-    while k <= len(here) - step:
-        for m in places.get(tuple(here[k:k + step]), ()):
-            start, end = block(k, m)
-            if end - start >= least_words:
-                cut[start:end] = True
-                k = max(k, end - step)
-                break
-        k += 1
-
-    starts = np.cumsum([0, *map(len, here_lines)]).tolist()
-    spots, at = defaultdict(list), 0
-    for line in there_lines:
-        spots[tuple(line)].append(at)
-        at += len(line)
-    waiting, met = [], Counter()
-    for k, line in zip(starts, map(tuple, here_lines), strict=False):
+    here, there = later.words, first.words
+    edges = np.zeros(len(here) + 1, int)
+    starts = np.flatnonzero(np.isin(later.passages, first.passages))
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + least_words, -1)
+    cut = edges.cumsum()[:-1] > 0
+
+    spots, met = defaultdict(list), Counter()
+    for m, line in zip(first.starts, first.lines, strict=False):
+        spots[line].append(m)
+    equal = []
+    for k, line in zip(later.starts, later.lines, strict=False):
         if line and line in spots:  # the second such line goes with the second one there, and so on
-            waiting.append((k, spots[line][met[line] % len(spots[line])], len(line)))
+            equal.append((k, spots[line][met[line] % len(spots[line])], len(line)))
             met[line] += 1
-    while sum(n for *_, n in waiting) >= least_words:
-        chain = [waiting[k] for k in longest_rising([m for _, m, _ in waiting])]
-        if sum(n for *_, n in chain) >= least_words:
-            for k, m, n in chain:
-                if not cut[max(k - 1, 0):k + n + 1].all():
-                    start, end = block(k, m)
-                    cut[start:end] = True
-        used = set(chain)
-        waiting = [x for x in waiting if x not in used and not cut[x[0]:x[0] + x[2]].all()]
+    equal = [(k, m, n) for k, m, n in equal if not cut[max(k - 1, 0):k + n + 1].all()]
+    for chain in rising_chains([m for _, m, _ in equal]):
+        if sum(equal[c][2] for c in chain) < least_words:
+            continue
+        for k, m, n in (equal[c] for c in chain):
+            if not cut[max(k - 1, 0):k + n + 1].all():
+                start, end, shift = k, k + n, m - k
+                while start > 0 and start + shift > 0 and here[start - 1] == there[start + shift - 1]:
+                    start -= 1
+                while end < len(here) and end + shift < len(there) and here[end] == there[end + shift]:
+                    end += 1
+                cut[start:end] = True
     return cut
 
 
@@ -142,8 +157,12 @@ def without_words(text: str, cut: np.ndarray) -> tuple[str, int]:
 
 
 def document_pairs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` and ``first_id`` of documents that may share a passage, the later one first."""
+    """``doc_id`` and ``first_id`` of documents that may share a passage, the later one first.
+
+    ``others`` tells whether further documents have a run of words that the two share.
+    """
     def outline(batches):
+        """Keys of lines with their number of words, and of runs with 0."""
         for batch in batches:
             ids, keys, sizes = [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -151,39 +170,69 @@ def document_pairs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
                 for line in (text or "").encode().split(b"\n"):
                     if words := line.split():
                         lines[xxhash.xxh3_64_intdigest(b" ".join(words)) >> 1] += len(words)
-                runs = run_hashes((text or "").encode().split(), least_words)
+                runs = np.unique(passage_hashes((text or "").encode().split(), least_words)[0])
                 ids.append(np.full(len(lines) + len(runs), doc_id, np.int64))
                 keys += [np.fromiter(lines, np.int64, len(lines)), runs]
-                sizes += [np.fromiter(lines.values(), np.int64, len(lines)), np.full(len(runs), least_words)]
+                sizes += [np.fromiter(lines.values(), np.int64, len(lines)), np.zeros(len(runs), np.int64)]
             if ids:
                 yield pd.DataFrame({"doc_id": np.concatenate(ids), "key": np.concatenate(keys), "n": np.concatenate(sizes)})
 
     keys = materialize(docs.select("doc_id", "text").mapInPandas(outline, "doc_id bigint, key bigint, n int"), "keys")
+    keys = keys.repartition("key")  # one shuffle serves the counts and the join
     firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("holders"))
-    shared = materialize(keys.join(firsts.filter("first_id < last_id"), "key"), "shared")
-    few = shared.filter(F.col("holders").between(3, FEW))
-    others = few.filter("doc_id > first_id").select("key", F.col("doc_id").alias("other_id"))
-    pairs = shared.filter("doc_id > first_id").select("doc_id", "first_id", "n").unionByName(
-        few.join(others, "key").filter("doc_id > other_id").select("doc_id", F.col("other_id").alias("first_id"), "n"))
-    return pairs.groupBy("doc_id", "first_id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_words).drop("n")
+    shared = materialize(keys.join(firsts.filter("first_id < last_id"), "key").filter("doc_id > first_id"), "shared")
+    is_run = F.col("n") == 0
+    rare = shared.filter(F.col("holders").between(3, FEW) & ~is_run)
+    others = rare.select("key", F.col("doc_id").alias("other_id"))
+    pairs = shared.select("doc_id", "first_id", F.when(is_run, least_words).otherwise(F.col("n")).alias("n"), (is_run & (F.col("holders") > 2)).alias("others")).unionByName(
+        rare.join(others, "key").filter("doc_id > other_id").select("doc_id", F.col("other_id").alias("first_id"), "n", F.lit(False).alias("others")))
+    return (pairs.groupBy("doc_id", "first_id").agg(F.sum("n").alias("n"), F.max("others").alias("others"))
+            .filter(F.col("n") >= least_words).drop("n"))
 
 
-def repeated_words(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` and ``cuts``, arrays of the words that earlier documents have as well."""
-    pairs = materialize(document_pairs(docs, least_words), "pairs")
+def align_pairs(texts: DataFrame, pairs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """For each pair the later ``doc_id`` and its aligned words, as ``edges``: start, end, start, end, ...
+
+    ``passages`` holds hashes of passages around shared runs that the first document lacks.
+    """
     # both sides are the same table under two names, so Spark shuffles it once
-    texts = docs.select("doc_id", "text")
     aligned = (texts.alias("later").join(pairs.alias("pair"), F.col("later.doc_id") == F.col("pair.doc_id"))
                .join(texts.alias("first"), F.col("pair.first_id") == F.col("first.doc_id"))
-               .select("later.doc_id", "later.text", F.col("first.text").alias("first_text")))
+               .select("later.doc_id", "later.text", F.col("first.text").alias("first_text"), "others"))
 
-    def align(batches):
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first_text, first = None, None
         for batch in batches:
-            cuts = [np.flatnonzero(common_words(*pair, least_words)) for pair in zip(batch["text"], batch["first_text"], strict=True)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "cut": cuts})
+            found = []
+            for text, other, others in zip(batch["text"], batch["first_text"], batch["others"], strict=True):
+                if other != first_text:  # pairs with the same first document follow each other
+                    first_text, first = other, Outline(other, least_words)
+                later = Outline(text, least_words)
+                cut = common_words(later, first, least_words)
+                missing = np.zeros(0, np.int64)
+                if others:
+                    missing = np.setdiff1d(later.passages[np.isin(later.runs, first.runs)], first.passages)
+                found.append((np.flatnonzero(np.diff(cut, prepend=False, append=False)), missing))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "edges": [e for e, _ in found], "passages": [p for _, p in found]})
 
-    cuts = aligned.mapInPandas(align, "doc_id bigint, cut array<int>").filter(F.size("cut") > 0)
-    return cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
+    return aligned.mapInPandas(align, "doc_id bigint, edges array<int>, passages array<bigint>")
+
+
+def repeated_words(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id`` and ``cuts``, the parts that earlier documents have as well."""
+    texts = docs.select("doc_id", "text")
+    pairs = materialize(document_pairs(docs, least_words), "pairs")
+    aligned = materialize(align_pairs(texts, pairs, least_words), "aligned")
+
+    passages = aligned.select("doc_id", F.explode("passages").alias("key"))
+    firsts = passages.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    further = (passages.join(firsts, "key").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
+               .join(pairs, ["doc_id", "first_id"], "left_anti").withColumn("others", F.lit(False)))
+    further = materialize(further, "further-pairs")
+    members = further.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
+    aligned = aligned.drop("passages").unionByName(
+        align_pairs(texts.join(members, "doc_id", "left_semi"), further, least_words).drop("passages"))
+    return aligned.filter(F.size("edges") > 0).groupBy("doc_id").agg(F.collect_set("edges").alias("cuts"))
 
 
 def _shorten(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
@@ -193,7 +242,8 @@ def _shorten(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
             rows.append((None, 0))
         else:
             cut = np.zeros(len(text.encode().split()), bool)
-            cut[np.concatenate(list(found))] = True
+            for start, end in np.concatenate(list(found)).reshape(-1, 2):
+                cut[start:end] = True
             rows.append(without_words(text, cut))
     return pd.DataFrame(rows, columns=["text", "cut_lines"])
 

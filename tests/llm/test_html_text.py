@@ -1,3 +1,5 @@
+import time
+
 from wearcast.llm.html_text import extract_main_text, main_text
 
 PROSE = "This is a sentence of the article, and it goes on for a while. "
@@ -25,6 +27,24 @@ def test_prose_directly_in_the_body():
     assert main_text(page) == f"{(PROSE * 3).strip()}\none\ntwo\n{(PROSE * 2).strip()}\n3"
 
 
+def test_names_do_not_hide_parts_of_the_article():
+    prose = PROSE.strip()
+    assert main_text(f'<body><div class="widget-area"><article><p>{prose}</p></article></div><div class="footer"><p>{prose}</p></div>') == prose
+    page = f"""<article><p>{prose}</p><section id="related-work"><h2>Related work</h2><p>{prose}</p></section>
+    <table class="share-prices"><tr><td>ABC</td><td>3</td></tr></table><pre>x = 1 <span class="comment"># one</span></pre>
+    <div class="share-buttons"><a href="/s">Share this</a></div><ul class="related-posts"><li><a href="/1">{prose}</a></li></ul>
+    <div class="comment-list"><article class="comment-body"><p>{prose}</p></article></div></article>
+    <div class="related"><article><p>{prose}</p></article></div>"""
+    assert main_text(page) == f"{prose}\nRelated work\n{prose}\nABC\n3\nx = 1 # one"
+
+
+def test_many_open_elements_take_little_time():
+    start = time.process_time()
+    for tag in ("<b>", "<div>", "<div><b>", "<p><b>", "<li></i>"):
+        assert main_text("<article>" + f"{tag}word " * 16_000).count("word") == 16_000
+    assert time.process_time() - start < 5
+
+
 def test_pages_without_text():
     assert [main_text(p) for p in (None, "", "<p>", "<html><body><nav>a</nav></body>")] == [""] * 4
 

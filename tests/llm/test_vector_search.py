@@ -57,6 +57,16 @@ def test_multi_index_recall(spark, monkeypatch):
     assert np.mean([row.score >= reached[row.query_id, row["rank"]] - 1e-9 for row in found]) > 0.9
 
 
+def test_copies_of_one_vector_do_not_lower_recall(spark):
+    """Vectors without any structure, a third of them equal."""
+    rows = np.random.default_rng(4).normal(size=(6000, 32))
+    rows[1::3] = rows[1]
+    vectors = dict(enumerate(rows))
+    found = multi_index.search(table(spark, [(k, v.tolist()) for k, v in vectors.items()]), F.col("vec_id") % 60 == 0, k=20, least=0)
+    best = {(q, other) for q, _, other, _ in brute_force(vectors, range(0, 6000, 60), 20)}
+    assert np.mean([(row.query_id, row.vec_id) in best for row in found.collect()]) > 0.9
+
+
 def test_all_cells_give_the_exact_answer(spark):
     vectors = clustered(400, 5)
     found = multi_index.search(table(spark, [(k, v.tolist()) for k, v in vectors.items()]), F.col("vec_id") % 20 == 0, k=6, share=1.0)

@@ -79,7 +79,7 @@ def search(vectors: DataFrame, is_query, k: int = 20, codewords: int = 32, share
     """About the ``k`` largest inner products of each query with all other vectors.
 
     ``is_query`` is a condition on ``vec_id``. Each query visits cells with ``share`` of
-    all vectors, and ``least`` at least. Returns ``query_id``, ``rank`` from 1, ``vec_id``
+    all different vectors, and ``least`` at least. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, the inner product in double precision; equal scores rank by ``vec_id``.
     Vectors that are missing, zero or hold missing or infinite components take no part,
     shorter ones count as padded with zeros, and rows that repeat a query's id are no
@@ -90,6 +90,7 @@ def search(vectors: DataFrame, is_query, k: int = 20, codewords: int = 32, share
     fit = matrix(data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).toPandas()["embedding"], width)
     if not len(fit):
         return merge_matches(data.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")), k)
+    fit = fit[np.sort(np.unique(fit, axis=0, return_index=True)[1])]
     half = (width + 1) // 2
     books = Codebooks(k_means(fit[:, :half], codewords), k_means(fit[:, half:], codewords))
 
@@ -99,11 +100,12 @@ def search(vectors: DataFrame, is_query, k: int = 20, codewords: int = 32, share
             yield batch.assign(i=i, j=j)
 
     index = data.mapInPandas(place, "vec_id bigint, embedding array<double>, i int, j int")
-    sizes = np.zeros((len(books.first), len(books.second)), int)
-    for i, j, n in index.groupBy("i", "j").count().collect():
-        sizes[i, j] = n
+    rows_in, sizes = np.zeros((2, len(books.first), len(books.second)), int)
+    # copies of one vector count once, so that a large group of them doesn't use up a visit
+    for i, j, rows, different in index.groupBy("i", "j").agg(F.count("*"), F.count_distinct(F.xxhash64("embedding"))).collect():
+        rows_in[i, j], sizes[i, j] = rows, different
     enough = max(least, int(share * sizes.sum()))
-    slices = [-(-int(n) // SLICE_ROWS) or 1 for n in sizes.sum(1)]
+    slices = [-(-int(n) // SLICE_ROWS) or 1 for n in rows_in.sum(1)]
     queries = data.filter(is_query)
     parts = -(-queries.count() // PART_QUERIES) or 1
 

@@ -37,6 +37,25 @@ def test_profiles_equal_sql(spark, sf0001, monkeypatch, limit):
     frame_equal(found, con.execute(profiles.REPORTING_INTERVALS_SQL).df(), ["machine_id"])
 
 
+@pytest.mark.parametrize("chunk_rows", [500_000, 40, 1])
+def test_failure_episodes_equal_sql(spark, sf0001, chunk_rows):
+    table = spark.read.parquet(f"{sf0001}/sensor_readings.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW sensor_readings AS SELECT * FROM '{sf0001}/sensor_readings.parquet'")
+    found = profiles.failure_episodes(table, FeatureSpec(chunk_rows=chunk_rows)).toPandas()
+    frame_equal(found, con.execute(profiles.FAILURE_EPISODES_SQL).df(), ["first_reading_id"])
+
+
+@pytest.mark.parametrize("chunk_rows", [500_000, 2, 1])
+def test_failure_episodes(spark, chunk_rows):
+    labels = [0, 1, None, 1, 0, 1, 1, 1, 1]
+    rows = [(k, k, "M1", 1.0, label) for k, label in enumerate(labels)] + [(20, 3, "M2", 1.0, 1), (21, 3, None, 1.0, 1)]
+    found = profiles.failure_episodes(readings(spark, rows), FeatureSpec(chunk_rows=chunk_rows)).collect()
+    at = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=k) for k in range(9)]
+    assert sorted(map(tuple, found)) == [
+        (1, "M1", at[1], at[3], 2, at[4], None), (5, "M1", at[5], at[8], 4, None, 120.0), (20, "M2", at[3], at[3], 1, None, None)]
+
+
 @pytest.mark.parametrize("chunk_rows", [500_000, 1])
 def test_intervals_between_distinct_times(spark, chunk_rows):
     rows = [(1, 0, "M1", 1.0, 0), (2, 10, "M1", 1.0, 0), (3, 10, "M1", None, None), (4, 40, "M1", 1.0, 0), (5, 7, "m1 ", 1.0, 0), (6, 7, None, 1.0, 0)]

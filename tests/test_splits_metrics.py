@@ -91,3 +91,11 @@ def test_monthly_drift(spark):
     assert sorted(map(tuple, got.collect())) == [
         (dt.date(2024, 1, 1), "sensor_1", 2, 2.0, 1.0, 1, 7.0, 0.0),
         (dt.date(2025, 1, 1), "sensor_1", 0, None, None, 1, 4.0, 0.0)]
+
+
+def test_threshold_report(spark):
+    rows = [(0, 0.1), (1, 0.2), (0, 0.2), (1, 0.9), (1, 0.9), (0, 0.95)]
+    found = metrics.threshold_report(spark.createDataFrame(rows, "y int, p double"), "y", "p").collect()
+    assert sorted(map(tuple, found)) == [
+        (0.1, 5, 3, 0, 0.6, 1.0), (0.2, 3, 2, 1, 2 / 3, 2 / 3), (0.5, 3, 2, 1, 2 / 3, 2 / 3), (0.9, 1, 0, 3, 0.0, 0.0), (0.95, 0, 0, 3, 0.0, 0.0)]
+    assert [r.threshold for r in metrics.threshold_report(spark.createDataFrame([], "y int, p double"), "y", "p").collect()] == [0.5]

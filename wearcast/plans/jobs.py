@@ -213,6 +213,11 @@ def reporting_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.reporting_intervals(readings(spark, folder), READINGS_SPEC)
 
 
+def failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's failure episodes, to study the time between failures."""
+    return profiles.failure_episodes(readings(spark, folder), READINGS_SPEC)
+
+
 def machine_time_order(spark: SparkSession, folder: str) -> DataFrame:
     spec = READINGS_SPEC
     valid = valid_readings(readings(spark, folder).select(*spec.row_id, spec.ts, spec.key), spec.with_(measures=()))
@@ -376,6 +381,12 @@ def holdout_classification_report(spark: SparkSession, folder: str) -> DataFrame
     return metrics.classification_report(preds, READINGS_SPEC.label)
 
 
+def split_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the trained forest on the hold-out rows at every alarm threshold."""
+    preds = materialize(holdout_predictions(spark, folder), "holdout")
+    return metrics.threshold_report(preds, READINGS_SPEC.label, "probability_failure")
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Which features drive the trained forest."""
     return training.feature_importance(*trained_model(spark, folder))

@@ -56,7 +56,50 @@ def reporting_intervals(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
         key, "n_readings", "n_times", "first_time", "last_time", "median_interval_s", "longest_interval_s")
 
 
-# Plain SQL (DuckDB dialect) stating what the two profiles return; tests compare the Spark results with it.
+def failure_episodes(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Unbroken runs of a machine's readings with a failure: their length, and the time since the one before.
+
+    Readings without time, machine or label are left out and end no episode. Machines with many
+    readings are cut into chunks; a table with one row per chunk tells what came before and after it.
+    """
+    key, ts, label = spec.key, spec.ts, spec.label
+    valid = readings.filter(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col(label).isNotNull()).select(key, ts, *spec.row_id, label)
+    chunked, _ = assign_chunks(valid, spec)
+    forth = Window.partitionBy(key, CHUNK).orderBy(*spec.order)
+    back = Window.partitionBy(key, CHUNK).orderBy(*[F.desc(c) for c in spec.order])
+    failed, earlier = F.col(label) == 1, (Window.unboundedPreceding, -1)
+    rows = chunked.withColumns({"_row": F.row_number().over(forth), "_before": F.lag(ts).over(forth), "_failed_before": F.lag(failed).over(forth),
+                                "_last_failure": F.last(F.when(failed, F.col(ts)), ignorenulls=True).over(forth.rowsBetween(*earlier))})
+    end = F.when(~failed, F.struct("_row", F.col(ts).alias("_at"), "_before"))
+    rows = materialize(rows.withColumn("_end", F.last(end, ignorenulls=True).over(back.rowsBetween(*earlier))), "failure-rows")
+
+    chunks = rows.groupBy(key, CHUNK).agg(
+        F.count("*").alias("_n"), F.max(ts).alias("_last"), F.max(F.when(failed, F.col(ts))).alias("_failure"),
+        F.max_by(failed, "_row").alias("_ends_failed"), F.min(end).alias("_first_end"))
+    order = Window.partitionBy(key).orderBy(CHUNK)
+    before, whole = order.rowsBetween(*earlier), Window.partitionBy(key)
+    after = Window.partitionBy(key).orderBy(F.desc(CHUNK)).rowsBetween(*earlier)
+    chunks = chunks.withColumns({"_start": F.coalesce(F.sum("_n").over(before), F.lit(0)), "_chunk_before": F.lag("_last").over(order)})
+    later_end = F.when(F.col("_first_end").isNotNull(), F.struct(
+        (F.col("_start") + F.col("_first_end._row")).alias("_row"), F.col("_first_end._at").alias("_at"),
+        F.coalesce("_first_end._before", "_chunk_before").alias("_before")))
+    chunks = chunks.select(
+        key, CHUNK, "_start", F.lag("_ends_failed").over(order).alias("_goes_on"), F.last("_failure", ignorenulls=True).over(before).alias("_earlier_failure"),
+        F.last(later_end, ignorenulls=True).over(after).alias("_later_end"), F.sum("_n").over(whole).alias("_total"), F.max("_last").over(whole).alias("_machine_last"))
+
+    starts = rows.filter(failed & ~F.coalesce("_failed_before", F.lit(False))).join(chunks, [key, CHUNK])
+    starts = starts.filter(F.col("_failed_before").isNotNull() | ~F.coalesce("_goes_on", F.lit(False)))
+    own = F.col("_end").isNotNull()
+    recovered = F.when(own, F.col("_end._at")).otherwise(F.col("_later_end._at"))
+    end_row = F.coalesce(F.col("_start") + F.col("_end._row"), F.col("_later_end._row"), F.col("_total") + 1)
+    last_failure = F.when(own, F.col("_end._before")).when(recovered.isNotNull(), F.col("_later_end._before")).otherwise(F.col("_machine_last"))
+    since = F.timestamp_diff("MICROSECOND", F.coalesce("_last_failure", "_earlier_failure"), F.col(ts)) / 1_000_000
+    return starts.select(
+        F.col(spec.row_id[0]).alias("first_reading_id"), key, F.col(ts).alias("started_at"), last_failure.alias("last_failure_at"),
+        (end_row - F.col("_start") - F.col("_row")).cast("bigint").alias("n_readings"), recovered.alias("recovered_at"), since.alias("since_previous_s"))
+
+
+# Plain SQL (DuckDB dialect) stating what the profiles return; tests compare the Spark results with it.
 MEASURE_PROFILE_SQL = """
 WITH rows AS (
     SELECT coalesce(CAST(failure_event_occurred AS VARCHAR), 'none') AS label, unnest([
@@ -81,3 +124,18 @@ SELECT machine_id, CAST(sum(n) AS BIGINT) AS n_readings, count(*) AS n_times, mi
     max(timestamp) AS last_time, quantile_cont(gap / 1e6, 0.5) AS median_interval_s, max(gap) / 1e6 AS longest_interval_s
 FROM gaps GROUP BY machine_id
 """
+FAILURE_EPISODES_SQL = """
+WITH rows AS (
+    SELECT *, row_number() OVER machine AS n, lead(timestamp) OVER machine AS next_at,
+        row_number() OVER machine - sum(failure_event_occurred) OVER (machine ROWS UNBOUNDED PRECEDING) AS episode
+    FROM sensor_readings
+    WHERE machine_id IS NOT NULL AND timestamp IS NOT NULL AND failure_event_occurred IS NOT NULL
+    WINDOW machine AS (PARTITION BY machine_id ORDER BY timestamp, reading_id)),
+episodes AS (
+    SELECT arg_min(reading_id, n) AS first_reading_id, machine_id, min(timestamp) AS started_at,
+        max(timestamp) AS last_failure_at, count(*) AS n_readings, max(struct_pack(n := n, at := next_at)).at AS recovered_at
+    FROM rows WHERE failure_event_occurred = 1 GROUP BY machine_id, episode)
+SELECT *, (epoch_us(started_at) - epoch_us(lag(last_failure_at) OVER (PARTITION BY machine_id ORDER BY started_at, last_failure_at, first_reading_id))) / 1e6
+    AS since_previous_s
+FROM episodes
+"""

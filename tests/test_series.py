@@ -1,5 +1,6 @@
 """Per-machine fills, rolling statistics and lags, chunked and unchunked."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -93,3 +94,29 @@ def test_far_off_timestamp_leaves_chunks_even(spark):
     chunks = chunked.filter("machine_id = 'A'").groupBy("_chunk").agg(F.count("*").alias("n"), F.min("timestamp").alias("t")).orderBy("t").collect()
     assert n_hot == 1 and sum(c.n for c in chunks) == 1001 and max(c.n for c in chunks) <= 100
     assert [c["_chunk"] for c in chunks] == sorted(c["_chunk"] for c in chunks)
+
+
+def test_a_split_series_is_stored_once_without_its_window_values(spark):
+    # made-up readings: one machine in chunks of a few rows
+    columns = "reading_id bigint, timestamp timestamp_ntz, machine_id string, " + ", ".join(f"{m} double" for m in FeatureSpec().measures)
+    at = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(k, at + dt.timedelta(minutes=k), "M1", *[None if k % 3 else float(k)] * 5) for k in range(40)], columns)
+    stored = []
+
+    def keep(table, name):
+        stored.append((name, table.columns))
+        return materialize(table, name)
+
+    spec = FeatureSpec(chunk_rows=4)
+    assert series.series_features(rows, spec, materialize_fn=keep).count() == 40
+    assert [name for name, _ in stored] == ["local"] and not {"sensor_1", "_r__sensor_1_lag_1"} & set(stored[0][1])
+
+
+def test_backward_fill_sorts_once_and_stores_no_rows(spark):
+    # made-up readings: the next value lies several chunks ahead
+    columns = "reading_id bigint, timestamp timestamp_ntz, machine_id string, " + ", ".join(f"{m} double" for m in FeatureSpec().measures)
+    at = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(k, at + dt.timedelta(minutes=k), "M1", *[float(k) if k in (0, 30) else None] * 5) for k in range(40)], columns)
+    filled = series.backward_fill(rows, FeatureSpec(chunk_rows=4), lambda *_: pytest.fail("stored rows"))
+    assert {r.reading_id: r.sensor_1 for r in filled.collect()} == {k: 0.0 if k == 0 else 30.0 if k <= 30 else None for k in range(40)}
+    assert filled._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1

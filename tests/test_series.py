@@ -120,3 +120,15 @@ def test_backward_fill_sorts_once_and_stores_no_rows(spark):
     filled = series.backward_fill(rows, FeatureSpec(chunk_rows=4), lambda *_: pytest.fail("stored rows"))
     assert {r.reading_id: r.sensor_1 for r in filled.collect()} == {k: 0.0 if k == 0 else 30.0 if k <= 30 else None for k in range(40)}
     assert filled._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_window_values_are_not_stored_between_steps(spark, sf0001):
+    stored = []
+
+    def store(df, name):
+        stored.extend(df.columns)
+        return materialize(df, name)
+
+    readings = spark.read.parquet(f"{sf0001}/sensor_readings.parquet")
+    assert ft.lag_features(readings, FeatureSpec(), store).count() > 0
+    assert not [c for c in stored if "_roll_" in c or "_lag_" in c]

@@ -92,6 +92,12 @@ def test_scoring_reads_and_decodes_requests_once(spark, fitted, sf001):
     assert plan.count("Relation [") == 1 and "Union" not in plan
 
 
+def test_all_cores_score_the_rows_of_one_file(spark, fitted, sf0001):
+    readings = spark.read.parquet(f"{sf0001}/sensor_readings.parquet").coalesce(1)
+    scored = scoring.score_reading_rows(readings, fitted[0], SPEC)
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+
+
 def test_missing_and_damaged_models_are_errors(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "_train", lambda *args, **kwargs: pytest.fail("trained a new model"))
     for _ in range(2):

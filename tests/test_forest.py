@@ -23,6 +23,19 @@ def test_one_text_value_can_decide():
     assert tree.nodes[0]["cut"] == 17 and len(tree.nodes) == 3 and tree.importance[0] == 0 < tree.importance[1]
 
 
+def test_groups_of_rows_keep_to_their_nodes():
+    """Numbers part the groups of a text value again and again; every leaf must still know its own rows."""
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 32, (3, 2000)).astype(np.uint8)
+    values = np.stack((rng.integers(0, 31, 2000), rng.integers(0, 4, 2000))).astype(np.int32)
+    label, copies = (rng.random(2000) < 0.3).astype(np.uint8), rng.integers(1, 4, 2000).astype(np.uint8)
+    nodes = forest.grow_tree(codes, values, label, copies, [30, 3], (1.0, 1.0), 4, 6, 32, rng).nodes
+    chance = forest.mean_chance([nodes], codes, values)
+    for leaf in np.unique(chance):
+        inside = chance == leaf
+        assert np.isclose(np.average(label[inside], weights=copies[inside]), leaf)
+
+
 def test_scoring_equals_a_walk_down_each_tree():
     rng = np.random.default_rng(4)
     codes = rng.integers(0, 32, (3, 400)).astype(np.uint8)

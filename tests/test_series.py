@@ -1,6 +1,8 @@
 """Per-machine fills, rolling statistics and lags, chunked and unchunked."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 
 import pytest
@@ -132,3 +134,17 @@ def test_window_values_are_not_stored_between_steps(spark, sf0001):
     readings = spark.read.parquet(f"{sf0001}/sensor_readings.parquet")
     assert ft.lag_features(readings, FeatureSpec(), store).count() > 0
     assert not [c for c in stored if "_roll_" in c or "_lag_" in c]
+
+
+def test_feature_table_shuffles_its_readings_once(spark):
+    """The means of all rows need the ordered series too, and share its shuffle."""
+    df = readings(spark, [(k, k, "A", float(k), k % 2) for k in range(12)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows shared shuffles only after a run
+    try:
+        shown = io.StringIO()
+        with contextlib.redirect_stdout(shown):
+            ft.build_feature_table(df, FeatureSpec()).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert shown.getvalue().count("- Exchange hashpartitioning") == 1

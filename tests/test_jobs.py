@@ -30,6 +30,13 @@ def test_job_equals_sql(spark, sf0001, con, name):
     frame_equal(getattr(jobs, name)(spark, sf0001).toPandas(), con.execute(sql).df(), keys)
 
 
+@pytest.mark.parametrize("name", ["label_prevalence"])
+def test_split_reports_store_no_model_inputs(spark, sf0001, name):
+    stored = spark.read.parquet(*getattr(jobs, name)(spark, sf0001).inputFiles())
+    assert stored.columns == ["reading_id", "timestamp", "machine_id", "failure_event_occurred"]
+    assert stored.exceptAll(jobs.build_feature_table(spark, sf0001).select(stored.columns)).count() == 0
+
+
 def test_column_roles(spark, sf0001):
     rows = jobs.column_roles(spark, sf0001).orderBy("position").collect()
     assert [r.column_name for r in rows] == READINGS_SPEC.feature_columns() and [r.position for r in rows] == list(range(1, 45))

@@ -30,7 +30,7 @@ def test_job_equals_sql(spark, sf0001, con, name):
     frame_equal(getattr(jobs, name)(spark, sf0001).toPandas(), con.execute(sql).df(), keys)
 
 
-@pytest.mark.parametrize("name", ["label_prevalence", "split_summary"])
+@pytest.mark.parametrize("name", ["label_prevalence", "split_summary", "unseen_machine_test_rows"])
 def test_split_reports_store_no_model_inputs(spark, sf0001, name):
     stored = spark.read.parquet(*getattr(jobs, name)(spark, sf0001).inputFiles())
     assert stored.columns == ["reading_id", "timestamp", "machine_id", "failure_event_occurred"]

@@ -67,6 +67,12 @@ def measured(rows):
 METRICS = ["n_test", "prevalence", "accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
+def test_a_model_is_trained_without_scoring_the_test_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "READINGS_SPEC", READINGS_SPEC.with_(forest={"numTrees": 2, "maxDepth": 3, "seed": 7}))
+    monkeypatch.setattr(jobs.training, "score", lambda *args: pytest.fail("scored rows that nobody asked for"))
+    assert len(jobs.trained_model(spark, sf0001)[0].stages[-1].trees) == 2
+
+
 def test_training_jobs_report_what_their_models_score(spark, sf0001, monkeypatch):
     small = {"numTrees": 3, "maxDepth": 4, "seed": 42}  # the jobs themselves grow 100 deep trees
     monkeypatch.setattr(jobs, "READINGS_SPEC", READINGS_SPEC.with_(forest=small))
